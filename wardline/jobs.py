@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import reports
+from wardline.plans import (
+    activity, changes, constraints, learning, registration, reports, roster, sampling, teams, writes,
+)
 from wardline.sources.tables import Tables
 
 
@@ -103,3 +105,208 @@ def unit_mean_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_unit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_unit_stats(Tables(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- writes
+def next_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return writes.next_keys(t.encounter_intake, t.encounter)
+
+
+def guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return writes.guarded_insert(t.encounter_intake, t.encounter, t.patient, t.resident, t.preceptor).report
+
+
+def update_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return writes.update_patient(t.person, t.patient).report
+
+
+def delete_unbilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return writes.delete_unbilled(Tables(spark, data_dir).encounter_procedure).report
+
+
+def classify_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return writes.classify_risk(Tables(spark, data_dir).med_procedure).report
+
+
+def procedure_observed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return writes.procedure_observed_mean(t.med_procedure, t.encounter_procedure).report
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return writes.cascade_delete(t.person, t.patient, t.professional, t.preceptor, t.resident, t.encounter,
+                                 t.roster).report
+
+
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return writes.retention_purge(t.encounter, t.encounter_procedure).report
+
+
+def intake_procedure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registration.intake_procedure_lines(Tables(spark, data_dir).encounter_intake)
+
+
+def register_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return registration.register_encounters(t.encounter_intake, t.encounter, t.patient, t.resident, t.preceptor,
+                                            t.care_unit, t.med_procedure, t.encounter_procedure).report
+
+
+# --------------------------------------------------------------------------- roster
+def apply_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.apply_versioned(Tables(spark, data_dir).roster).report
+
+
+def reassign_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return roster.reassign_roster(t.roster, t.resident, care_unit=t.care_unit).report
+
+
+def reassign_roster_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return roster.reassign_roster_sequence(t.roster, t.resident).report
+
+
+def roster_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roster.roster_overlaps(Tables(spark, data_dir).roster)
+
+
+def roster_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return roster.roster_coverage_gaps(t.care_unit, t.roster)
+
+
+def supervision_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return roster.supervision_mismatch(t.encounter, t.roster)
+
+
+# --------------------------------------------------------------------------- rules
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_constraints(Tables(spark, data_dir))
+
+
+def ingest_clinical_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.ingest_clinical_snapshot(Tables(spark, data_dir)).report
+
+
+def dedupe_procedure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.dedupe_procedure_rows(Tables(spark, data_dir).encounter_procedure)
+
+
+def national_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.national_id_conflicts(Tables(spark, data_dir).person)
+
+
+# --------------------------------------------------------------------------- change feed
+def merge_encounter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return changes.merge_encounter_changes(t.encounter, t.encounter_change)
+
+
+def encounter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.encounter_audit(Tables(spark, data_dir).encounter_change).report
+
+
+def snapshot_diff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return changes.snapshot_diff_audit(t.encounter, changes.merge_encounter_changes(t.encounter, t.encounter_change))
+
+
+def audit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return changes.audit_consistency(t.encounter, t.encounter_change)
+
+
+def set_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return changes.set_admission(t.encounter, t.encounter_change).report
+
+
+# --------------------------------------------------------------------------- activity
+def preceptor_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.preceptor_monthly_load(Tables(spark, data_dir).encounter)
+
+
+def supervision_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.supervision_pairs(Tables(spark, data_dir).encounter)
+
+
+def unit_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.unit_daily_census(Tables(spark, data_dir).encounter)
+
+
+def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.length_of_stay(t.encounter, t.care_unit)
+
+
+def readmissions_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.readmissions_30d(Tables(spark, data_dir).encounter)
+
+
+def unbilled_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.unbilled_backlog(t.encounter, t.encounter_procedure)
+
+
+def unit_risk_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.unit_risk_mix(t.encounter, t.encounter_procedure, t.med_procedure)
+
+
+def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.encounter_episodes(Tables(spark, data_dir).encounter)
+
+
+def encounter_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.encounter_fact(t.encounter, t.care_unit, t.encounter_procedure, t.med_procedure)
+
+
+def procedure_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.procedure_duration_outliers(Tables(spark, data_dir).encounter_procedure)
+
+
+def supervision_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return teams.supervision_teams(t.encounter, t.roster)
+
+
+# --------------------------------------------------------------------------- approximate and sampled
+def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sampling.approx_wait_quantiles(t.encounter, t.encounter_procedure)
+
+
+def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.approx_distinct_patients(Tables(spark, data_dir).encounter)
+
+
+def approx_heavy_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return sampling.approx_heavy_procedures(t.encounter, t.encounter_procedure)
+
+
+def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.stratified_review_sample(Tables(spark, data_dir).encounter, per_stratum=5, seed=7)
+
+
+# --------------------------------------------------------------------------- learned
+def duration_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return learning.duration_prediction(t.encounter, t.encounter_procedure, t.med_procedure)
+
+
+def admission_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return learning.admission_prediction(t.encounter, t.encounter_procedure, t.med_procedure)
+
+
+def procedure_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.procedure_risk_classifier(Tables(spark, data_dir).med_procedure)
