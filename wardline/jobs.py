@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.plans import (
     activity, changes, constraints, learning, registration, reports, roster, sampling, teams, writes,
 )
-from wardline.sources.tables import Tables
+from wardline.session import scratch_path
+from wardline.sources.tables import Tables, stream_source_path
+from wardline.streaming import streams
 
 
 def resident_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,3 +312,54 @@ def admission_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def procedure_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.procedure_risk_classifier(Tables(spark, data_dir).med_procedure)
+
+
+# --------------------------------------------------------------------------- streams
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = scratch_path(spark, name)
+    return f"{run}/sink", f"{run}/checkpoint"
+
+
+def stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ck = _stream_run(spark, "stream_audit")
+    streams.run_audit(spark, stream_source_path(data_dir, "encounter_change"), sink, ck)
+    return streams.read_audit(spark, sink)
+
+
+def stream_observed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ck = _stream_run(spark, "stream_observed_mean")
+    streams.run_observed_mean(spark, stream_source_path(data_dir, "encounter_procedure"), sink, ck)
+    return streams.read_observed_mean(spark, sink)
+
+
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ck = _stream_run(spark, "stream_hourly_arrivals")
+    streams.run_hourly_arrivals(spark, stream_source_path(data_dir, "encounter_intake"), sink, ck)
+    return streams.read_hourly_arrivals(spark, sink)
+
+
+def stream_unit_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    sink, ck = _stream_run(spark, "stream_unit_wait")
+    streams.run_unit_wait(spark, stream_source_path(data_dir, "encounter_procedure"), sink, ck)
+    return streams.read_unit_wait(spark, sink, t.encounter, t.care_unit)
+
+
+def stream_inpatient_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    sink, ck = _stream_run(spark, "stream_inpatient_board")
+    streams.run_inpatient_board(spark, stream_source_path(data_dir, "encounter_change"), sink, ck)
+    return streams.read_inpatient_board(spark, sink, t.encounter, t)
+
+
+def stream_roster_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, ck = _stream_run(spark, "stream_roster_overlaps")
+    streams.run_roster_overlaps(spark, stream_source_path(data_dir, "roster"), sink, ck)
+    return streams.read_roster_overlaps(spark, sink)
+
+
+def stream_register_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    sink, ck = _stream_run(spark, "stream_register_encounters")
+    streams.run_register_encounters(spark, stream_source_path(data_dir, "encounter_intake"), sink, ck, t)
+    return streams.read_register_encounters(spark, sink)
