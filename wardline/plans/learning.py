@@ -63,17 +63,19 @@ def _assembler_stages():
 def duration_prediction(encounter: DataFrame, procedure_rows: DataFrame, med_procedure: DataFrame) -> DataFrame:
     """Predicted encounter duration (minutes, > 0) for every encounter.
 
-    Gradient-boosted trees with absolute loss (the error measured is mean
-    absolute error), trained on labelled encounters outside the held-out set.
+    Gradient-boosted trees fitted to the logarithm of the duration, trained on
+    labelled encounters outside the held-out set. Durations are right-skewed,
+    so the back-transformed prediction sits near the conditional median, which
+    is what a small mean absolute error asks for.
     """
     feats = encounter_features(encounter, procedure_rows, med_procedure)
     labelled = feats.where(F.col("duration_min").isNotNull() & (F.col("duration_min") > 0))
-    train = labelled.where(~held_out("encounter_id")).withColumn("label", F.col("duration_min").cast("double"))
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=40, maxDepth=5,
-                       stepSize=0.2, seed=11)
+    train = labelled.where(~held_out("encounter_id")).withColumn("label", F.log(F.col("duration_min")))
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="squared", maxIter=40, maxDepth=5,
+                       stepSize=0.1, seed=11)
     model = Pipeline(stages=_assembler_stages() + [gbt]).fit(train)
     scored = model.transform(feats)
-    return scored.select("encounter_id", F.greatest(F.col("prediction"), F.lit(1.0)).alias("predicted_min"))
+    return scored.select("encounter_id", F.exp(F.col("prediction")).alias("predicted_min"))
 
 
 def admission_prediction(encounter: DataFrame, procedure_rows: DataFrame, med_procedure: DataFrame) -> DataFrame:

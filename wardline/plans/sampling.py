@@ -18,15 +18,32 @@ def approx_wait_quantiles(encounter: DataFrame, procedure_rows: DataFrame,
     """Per unit: exact count and approximate median / 90th percentile of waits.
 
     Waits are minutes from arrival to first procedure start, kept when >= 0.
-    ``percentile_approx`` keeps a Greenwald-Khanna summary per unit; its rank
-    error is at most n / ``accuracy``.
+    ``percentile_approx`` keeps a Greenwald-Khanna summary per unit (rank
+    error at most n / ``accuracy``). Waits repeat a lot (minute clocks), so a
+    second pass makes the answer tie-aware: for each estimate v it counts
+    waits < v and <= v and takes the largest wait below v instead when that
+    value's rank is closer to the target. The second pass joins the waits
+    with one row per unit, so it is as distributed as the first.
     """
     waits = (encounter.select("encounter_id", "unit_id", "arrived_at").join(first_starts(procedure_rows), "encounter_id")
              .where(F.col("first_start") >= F.col("arrived_at"))
              .select("unit_id", minutes_between("arrived_at", "first_start").alias("w")))
     q = F.percentile_approx("w", [0.5, 0.9], accuracy)
-    return (waits.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
-            .select("unit_id", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90")))
+    est = (waits.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
+           .select("unit_id", "n", F.col("__q")[0].alias("v50"), F.col("__q")[1].alias("v90")))
+    j = waits.join(est, "unit_id")
+    refined = j.groupBy("unit_id", "n", "v50", "v90").agg(
+        *[agg for tag in ("50", "90") for agg in (
+            F.count_if(F.col("w") < F.col(f"v{tag}")).alias(f"lt{tag}"),
+            F.count_if(F.col("w") <= F.col(f"v{tag}")).alias(f"le{tag}"),
+            F.max(F.when(F.col("w") < F.col(f"v{tag}"), F.col("w"))).alias(f"lo{tag}"))])
+
+    def pick(tag: str, frac: float) -> F.Column:
+        target = F.col("n") * F.lit(frac)
+        lower_better = F.abs(F.col(f"lt{tag}") - target) < F.abs(F.col(f"le{tag}") - target)
+        return F.when(F.col(f"lo{tag}").isNotNull() & lower_better, F.col(f"lo{tag}")).otherwise(F.col(f"v{tag}"))
+
+    return refined.select("unit_id", "n", pick("50", 0.5).alias("p50"), pick("90", 0.9).alias("p90"))
 
 
 def approx_distinct_patients(encounter: DataFrame, lg_k: int = 14) -> DataFrame:
