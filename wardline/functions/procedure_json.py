@@ -68,5 +68,9 @@ def typed_element(e: Column) -> Column:
 
 
 def parse_lines(text: Column) -> Column:
-    """array<struct> of typed elements (see :func:`typed_element`), NULL if not an array."""
-    return F.transform(json_elements(text), lambda raw: typed_element(parse_element(raw)))
+    """array<struct> of typed elements (see :func:`typed_element`), NULL if not an array.
+
+    The two stages are separate ``transform`` passes so each element's JSON is
+    parsed once and its fields are then read from the bound value.
+    """
+    return F.transform(F.transform(json_elements(text), parse_element), typed_element)

@@ -18,6 +18,7 @@ from wardline.operators.keys import dense_rank_keys
 from wardline.plans.changes import audit_rows
 from wardline.plans.results import WriteResult
 from wardline.plans.writes import distinct_requests, max_key, procedure_observed_mean
+from wardline.session import scratch_root
 from wardline.sources.schemas import ENCOUNTER_FIELDS, PROCEDURE_ROW_COLUMNS
 
 # Rejection reasons in the order they are checked; the first failing one wins.
@@ -31,7 +32,11 @@ REASONS = [
 def intake_procedure_lines(intake: DataFrame) -> DataFrame:
     """One typed row per element of every request's JSON procedure array."""
     req = distinct_requests(intake).select("request_id", parse_lines(F.col("procedures_json")).alias("__l"))
-    return req.select("request_id", F.posexplode("__l").alias("__p", "__e")).select(
+    # posexplode_outer keeps Spark from inferring a size() filter that would
+    # evaluate the whole parse a second time; rows without elements drop here.
+    exploded = req.select("request_id", F.posexplode_outer("__l").alias("__p", "__e")).where(
+        F.col("__p").isNotNull())
+    return exploded.select(
         "request_id", (F.col("__p") + 1).cast("int").alias("position"),
         "__e.procedure_id", "__e.quantity", "__e.actual_min", "__e.started_at", "__e.note", "__e.billed",
         "__e.element_ok")
@@ -99,8 +104,13 @@ def register_encounters(intake: DataFrame, encounter: DataFrame, patient: DataFr
     (quantity default 1, billed default false), rejections with a readable
     detail, one INSERT audit row per accepted encounter, and the catalog with
     observed means recomputed for the procedures the new rows touch.
+
+    The judged requests (with their parsed lines) feed five outputs, so they
+    are checkpointed once to the shared scratch folder: each JSON list is
+    parsed exactly once and a lost executor never forces a re-parse.
     """
-    judged = _judge(intake, patient, resident, preceptor, care_unit, med_procedure)
+    scratch_root(intake.sparkSession)
+    judged = _judge(intake, patient, resident, preceptor, care_unit, med_procedure).checkpoint(eager=True)
     accepted = judged.where(F.col("reason").isNull())
     keys = dense_rank_keys(accepted.select("request_id"), "request_id", "encounter_id",
                            base=max_key(encounter, "encounter_id"))
