@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.blocks import with_flag
 from wardline.plans.results import WriteResult
 
 # The closed lists of roster slot text, in calendar order.
@@ -18,9 +19,18 @@ WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 SHIFTS = ["Morning", "Afternoon", "Night"]
 
 
-def _judge_moves(roster: DataFrame, moves: DataFrame) -> DataFrame:
+def _judge_moves(roster: DataFrame, moves: DataFrame, resident: DataFrame | None = None) -> DataFrame:
     """Outcome per move request (resident_id, from_weekday, from_shift,
-    to_weekday, to_shift) judged against ``roster``; slot text is exact."""
+    to_weekday, to_shift) judged against ``roster``; slot text is exact.
+
+    Checks in order: unknown_resident (when ``resident`` is given),
+    bad_weekday, bad_shift, same_slot, conflict, overlap, nothing_to_move;
+    otherwise moved.
+    """
+    if resident is not None:
+        moves = with_flag(moves, resident.select("professional_id"), {"resident_id": "professional_id"}, "__known")
+    else:
+        moves = moves.withColumn("__known", F.lit(True))
     r = roster.select("resident_id", "unit_id", "weekday", "shift")
     j = r.join(moves, "resident_id")
     at_origin = (F.col("weekday") == F.col("from_weekday")) & (F.col("shift") == F.col("from_shift"))
@@ -35,7 +45,14 @@ def _judge_moves(roster: DataFrame, moves: DataFrame) -> DataFrame:
     dest_units = F.coalesce(F.col("__dest_units"), F.array().cast("array<bigint>"))
     conflict = F.size(F.array_intersect(from_units, dest_units)) > 0
     overlap = F.size(F.array_union(from_units, dest_units)) > 1
-    outcome = (F.when(conflict, F.lit("conflict"))
+    bad_day = ~F.coalesce(F.col("from_weekday").isin(WEEKDAYS) & F.col("to_weekday").isin(WEEKDAYS), F.lit(False))
+    bad_shift = ~F.coalesce(F.col("from_shift").isin(SHIFTS) & F.col("to_shift").isin(SHIFTS), F.lit(False))
+    same = (F.col("from_weekday") == F.col("to_weekday")) & (F.col("from_shift") == F.col("to_shift"))
+    outcome = (F.when(~F.col("__known"), F.lit("unknown_resident"))
+               .when(bad_day, F.lit("bad_weekday"))
+               .when(bad_shift, F.lit("bad_shift"))
+               .when(same, F.lit("same_slot"))
+               .when(conflict, F.lit("conflict"))
                .when(overlap, F.lit("overlap"))
                .when(moved == 0, F.lit("nothing_to_move"))
                .otherwise(F.lit("moved")))
@@ -73,7 +90,8 @@ def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame | N
                     care_unit: DataFrame | None = None) -> WriteResult:
     """Move all roster rows of each resident from one slot to another, all or nothing.
 
-    Outcome, first that applies: conflict (the resident already holds the
+    Outcome, first that applies: unknown_resident, bad_weekday, bad_shift,
+    same_slot (request validation), conflict (the resident already holds the
     destination slot in a unit being moved), overlap (after the move the
     destination slot spans more than one unit), nothing_to_move, moved.
     ``moves`` has one request per resident (resident_id, from_weekday,
@@ -84,7 +102,7 @@ def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame | N
         moves = resident.select(F.col("professional_id").alias("resident_id"),
                                 F.lit(from_slot[0]).alias("from_weekday"), F.lit(from_slot[1]).alias("from_shift"),
                                 F.lit(to_slot[0]).alias("to_weekday"), F.lit(to_slot[1]).alias("to_shift"))
-    judged = _judge_moves(roster, moves)
+    judged = _judge_moves(roster, moves, resident)
     report = judged.select("resident_id", "outcome", "rows_moved")
     refusals = (_unit_names(care_unit, judged.where(F.col("outcome").isin("conflict", "overlap")))
                 .select("resident_id", "outcome", "detail"))
@@ -108,7 +126,7 @@ def reassign_roster_sequence(roster: DataFrame, resident: DataFrame,
         moves = resident.select(F.col("professional_id").alias("resident_id"),
                                 F.lit(src[0]).alias("from_weekday"), F.lit(src[1]).alias("from_shift"),
                                 F.lit(dst[0]).alias("to_weekday"), F.lit(dst[1]).alias("to_shift"))
-        judged = _judge_moves(state, moves)
+        judged = _judge_moves(state, moves, resident)
         reports.append(judged.select("resident_id", F.lit(i).alias("step"), "outcome", "rows_moved"))
         state = _apply_moves(state, judged)
         if i < len(steps):
