@@ -157,7 +157,8 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
         rules = RULES[name]
         raw = tables[name]
         cols = raw.columns
-        rows = raw.distinct()
+        # Identical rows collapse into one row carrying its number of copies.
+        rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
         flagged = rows.withColumn("__fail", F.transform(_row_failures(rules), lambda f: f["rule"]))
         for i, cols_u in enumerate([rules.key] + rules.unique):
             rep = _repeats(rows, cols_u).withColumn(f"__rep{i}", F.lit(True))
@@ -180,11 +181,10 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
             for col, parent, pcol in RULES[child_name].fks:
                 if parent == name and (name, pcol) not in kept_keys:
                     kept_keys[(name, pcol)] = kept.select(pcol).distinct().checkpoint(eager=True)
-        tallies.append(flagged.agg(F.count(F.lit(1)).alias("__d"), F.count_if(good).alias("rows_kept"))
-                       .select(F.lit(name).alias("table_name"), "rows_kept",
-                               (F.col("__d") - F.col("rows_kept")).alias("rows_quarantined"))
-                       .join(raw.agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(name)),
-                             "table_name"))
+        tallies.append(flagged.agg(F.sum("__copies").alias("rows_read"), F.count(F.lit(1)).alias("__d"),
+                                   F.count_if(good).alias("rows_kept"))
+                       .select(F.lit(name).alias("table_name"), F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
+                               "rows_kept", (F.col("__d") - F.col("rows_kept")).alias("rows_quarantined")))
     report = tallies[0]
     for t in tallies[1:]:
         report = report.unionByName(t)

@@ -234,9 +234,9 @@ def cascade_delete(person: DataFrame, patient: DataFrame, professional: DataFram
         requests = person.where(F.col("birth_date") < F.lit(born_before)).select("person_id")
     req = requests.select("person_id").distinct()
     enc_refs = (encounter.select(F.explode(F.array("patient_id", "resident_id", "preceptor_id")).alias("person_id"))
-                .join(req, "person_id", "left_semi").distinct())
+                .distinct().join(req, "person_id", "left_semi"))
     ros_refs = (roster.select(F.explode(F.array("resident_id", "preceptor_id")).alias("person_id"))
-                .join(req, "person_id", "left_semi").distinct())
+                .distinct().join(req, "person_id", "left_semi"))
     r = with_flag(req, enc_refs, ["person_id"], "__enc")
     r = with_flag(r, ros_refs, ["person_id"], "__ros")
     reason = F.when(F.col("__enc"), "referenced_by_encounter").when(F.col("__ros"), "referenced_by_roster")
@@ -247,7 +247,7 @@ def cascade_delete(person: DataFrame, patient: DataFrame, professional: DataFram
              .unionAll(professional.select("person_id"))
              .unionAll(preceptor.select(F.col("professional_id").alias("person_id")))
              .unionAll(resident.select(F.col("professional_id").alias("person_id")))
-             .join(deleted, "person_id", "left_semi")
+             .join(req, "person_id", "left_semi")
              .groupBy("person_id").agg(F.count(F.lit(1)).cast("int").alias("__n")))
     report = (r.join(owned, "person_id", "left")
               .select("person_id", F.when(F.col("reason").isNull(), "deleted").otherwise("refused").alias("outcome"),
