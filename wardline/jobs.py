@@ -243,6 +243,11 @@ def unit_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.unit_daily_census(Tables(spark, data_dir).encounter)
 
 
+def unit_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.unit_occupancy(t.encounter, t.care_unit)
+
+
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return activity.length_of_stay(t.encounter, t.care_unit)
