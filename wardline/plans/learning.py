@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.blocks import distinct_procedure_rows
+from wardline.session import scratch_root
 
 
 def held_out(id_col: str) -> F.Column:
@@ -49,6 +50,13 @@ def encounter_features(encounter: DataFrame, procedure_rows: DataFrame, med_proc
                     F.coalesce(F.col("unit_id"), F.lit(0)).cast("double").alias("f_unit"))
 
 
+def _materialized_features(encounter: DataFrame, procedure_rows: DataFrame, med_procedure: DataFrame) -> DataFrame:
+    """Features checkpointed once: fitting makes several passes and scoring one
+    more, and none of them should redo the per-encounter joins."""
+    scratch_root(encounter.sparkSession)
+    return encounter_features(encounter, procedure_rows, med_procedure).checkpoint(eager=True)
+
+
 _NUMERIC = ["f_n_proc", "f_typical_sum", "f_typical_max", "f_max_risk", "f_n_high", "f_actual_sum", "f_qty",
             "f_hour", "f_dow", "f_month"]
 
@@ -68,11 +76,11 @@ def duration_prediction(encounter: DataFrame, procedure_rows: DataFrame, med_pro
     so the back-transformed prediction sits near the conditional median, which
     is what a small mean absolute error asks for.
     """
-    feats = encounter_features(encounter, procedure_rows, med_procedure)
+    feats = _materialized_features(encounter, procedure_rows, med_procedure)
     labelled = feats.where(F.col("duration_min").isNotNull() & (F.col("duration_min") > 0))
     train = labelled.where(~held_out("encounter_id")).withColumn("label", F.log(F.col("duration_min")))
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="squared", maxIter=40, maxDepth=5,
-                       stepSize=0.1, seed=11)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", lossType="squared", maxIter=20, maxDepth=5,
+                       stepSize=0.2, seed=11)
     model = Pipeline(stages=_assembler_stages() + [gbt]).fit(train)
     scored = model.transform(feats)
     return scored.select("encounter_id", F.exp(F.col("prediction")).alias("predicted_min"))
@@ -85,7 +93,7 @@ def admission_prediction(encounter: DataFrame, procedure_rows: DataFrame, med_pr
     trained outside the held-out set; admission and discharge times are only
     used as the training label.
     """
-    feats = encounter_features(encounter, procedure_rows, med_procedure)
+    feats = _materialized_features(encounter, procedure_rows, med_procedure)
     train = feats.where(~held_out("encounter_id")).withColumn(
         "label", F.col("admitted_at").isNotNull().cast("double"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
@@ -114,7 +122,7 @@ def procedure_risk_classifier(med_procedure: DataFrame) -> DataFrame:
     tf_c = HashingTF(inputCol="trigrams", outputCol="tf_c", numFeatures=1 << 12)
     assemble = VectorAssembler(inputCols=["tf_w", "tf_c"], outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=100,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=50,
                             regParam=0.01)
     train = base.where(~held_out("procedure_id") & (F.col("label") >= 0))
     model = Pipeline(stages=[words, chars, trigrams, tf_w, tf_c, assemble, idf, lr]).fit(train)
