@@ -62,3 +62,17 @@ def top_one(df: DataFrame, order: list[Column]) -> DataFrame:
     (a per-partition top-1 followed by a merge of one row per partition).
     """
     return df.orderBy(*order).limit(1)
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union by column name, combined as a balanced tree.
+
+    A left-deep chain of n unions is re-analysed at every step (quadratic
+    driver time for long rule lists); a balanced tree keeps it n log n.
+    Catalyst flattens the tree into one Union when optimising.
+    """
+    frames = list(frames)
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+                  for i in range(0, len(frames), 2)]
+    return frames[0]

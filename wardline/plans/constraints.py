@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.blocks import union_all
 from wardline.plans.results import WriteResult
 from wardline.plans.roster import SHIFTS, WEEKDAYS
 from wardline.sources.schemas import SCHEMAS
@@ -135,10 +136,7 @@ def check_constraints(tables) -> DataFrame:
             orphans = rows.where(F.col(col).isNotNull()).join(parent_keys, col, "left_anti")
             parts.append(orphans.select(F.lit(name).alias("table_name"), F.lit("fk").alias("rule"),
                                         F.lit(col).alias("column_name"), key_text.alias("row_key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return union_all(parts).distinct()
 
 
 def ingest_clinical_snapshot(tables) -> WriteResult:
@@ -159,18 +157,17 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
         cols = raw.columns
         # Identical rows collapse into one row carrying its number of copies.
         rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-        flagged = rows.withColumn("__fail", F.transform(_row_failures(rules), lambda f: f["rule"]))
+        flagged = rows
+        labels = []
         for i, cols_u in enumerate([rules.key] + rules.unique):
-            rep = _repeats(rows, cols_u).withColumn(f"__rep{i}", F.lit(True))
-            flagged = flagged.join(rep, cols_u, "left")
-            label = "pk_repeat" if i == 0 else "unique_repeat"
-            flagged = flagged.withColumn("__fail", F.when(F.col(f"__rep{i}"), F.array_append("__fail", F.lit(label)))
-                                         .otherwise(F.col("__fail"))).drop(f"__rep{i}")
-        for col, parent, pcol in rules.fks:
-            pk = kept_keys[(parent, pcol)].select(F.col(pcol).alias(col), F.lit(True).alias("__ok"))
+            flagged = flagged.join(_repeats(rows, cols_u).withColumn(f"__rep{i}", F.lit(True)), cols_u, "left")
+            labels.append(F.when(F.col(f"__rep{i}"), F.lit("pk_repeat" if i == 0 else "unique_repeat")))
+        for j, (col, parent, pcol) in enumerate(rules.fks):
+            pk = kept_keys[(parent, pcol)].select(F.col(pcol).alias(col), F.lit(True).alias(f"__ok{j}"))
             flagged = flagged.join(pk, col, "left")
-            flagged = flagged.withColumn("__fail", F.when(F.col("__ok").isNull(), F.array_append("__fail", F.lit("fk")))
-                                         .otherwise(F.col("__fail"))).drop("__ok")
+            labels.append(F.when(F.col(col).isNotNull() & F.col(f"__ok{j}").isNull(), F.lit("fk")))
+        fails = F.concat(F.transform(_row_failures(rules), lambda f: f["rule"]), F.array_compact(F.array(*labels)))
+        flagged = flagged.withColumn("__fail", fails)
         good = F.size("__fail") == 0
         kept = flagged.where(good).select(*cols)
         clean[name] = kept
@@ -185,15 +182,9 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
                                    F.count_if(good).alias("rows_kept"))
                        .select(F.lit(name).alias("table_name"), F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
                                "rows_kept", (F.col("__d") - F.col("rows_kept")).alias("rows_quarantined")))
-    report = tallies[0]
-    for t in tallies[1:]:
-        report = report.unionByName(t)
-    report = report.select("table_name", "rows_read", "rows_kept", "rows_quarantined",
+    report = union_all(tallies).select("table_name", "rows_read", "rows_kept", "rows_quarantined",
                            (F.col("rows_read") - F.col("rows_kept") - F.col("rows_quarantined")).alias("repeats_dropped"))
-    q = quarantine[0]
-    for part in quarantine[1:]:
-        q = q.unionByName(part)
-    return WriteResult(report, {**clean, "quarantine": q})
+    return WriteResult(report, {**clean, "quarantine": union_all(quarantine)})
 
 
 def dedupe_procedure_rows(procedure_rows: DataFrame) -> DataFrame:
