@@ -3,6 +3,8 @@ inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def ratio_half_away(num: Column | str, den: Column | str, digits: int,
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(value)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, so neither the Python
+    process's nor the session's time zone can shift it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Whole microseconds from ``start`` to ``end`` (negative if end is earlier)."""
     start = F.col(start) if isinstance(start, str) else start

@@ -24,7 +24,11 @@ def json_elements(text: Column) -> Column:
 
 
 def _to_timestamp(text: Column) -> Column:
-    return F.try_to_timestamp(text, F.lit(STARTED_AT_FORMAT)).cast("timestamp_ntz")
+    """Local time from text, NULL when it does not parse. The validity test
+    uses ``try_to_timestamp``; the value comes from ``to_timestamp_ntz`` so no
+    time zone is involved."""
+    fmt = F.lit(STARTED_AT_FORMAT)
+    return F.when(F.try_to_timestamp(text, fmt).isNotNull(), F.to_timestamp_ntz(text, fmt))
 
 
 def parse_element(raw: Column) -> Column:

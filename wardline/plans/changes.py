@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from wardline.functions.columns import iso_text
+from wardline.functions.columns import iso_text, ntz_literal
 from wardline.plans.results import WriteResult
 from wardline.sources.schemas import ENCOUNTER_FIELDS
 
@@ -142,7 +142,7 @@ def set_admission(encounter: DataFrame, changes: DataFrame, actor: str = "set_ad
     staged = j.select(*new_cols, updated.alias("updated"), F.col("__u.change_id").alias("__cid"),
                       _image(encounter).alias("__before"))
     report = staged.select("encounter_id", "admitted_at", "discharged_at", "updated")
-    when = F.lit(at).cast("timestamp_ntz") if at else F.localtimestamp()
+    when = ntz_literal(at) if at else F.localtimestamp()
     audit = audit_rows(staged.where("updated").select(
         F.xxhash64(F.lit("set_admission"), F.col("__cid")).alias("change_id"), "encounter_id", F.lit("UPDATE").alias("op"),
         F.lit(actor).alias("actor"), when.alias("changed_at"), F.col("__before").alias("before"),

@@ -16,7 +16,7 @@ from pyspark.sql import Window
 
 from wardline.functions.columns import (
     blank_to_null, like_contains, micros_between, minutes_between, month_text,
-    ratio_half_away,
+    ntz_literal, ratio_half_away,
 )
 from wardline.operators.blocks import distinct_procedure_rows, latest_rows_per_key, top_one
 
@@ -80,8 +80,8 @@ def busy_preceptors(t, year: int = 2025, month: int = 3, k: int = 5) -> DataFram
     """
     start = dt.datetime(year, month, 1)
     end = dt.datetime(year + (month == 12), month % 12 + 1, 1)
-    in_month = t.encounter.where((F.col("arrived_at") >= F.lit(start).cast("timestamp_ntz"))
-                                 & (F.col("arrived_at") < F.lit(end).cast("timestamp_ntz")))
+    in_month = t.encounter.where((F.col("arrived_at") >= ntz_literal(start))
+                                 & (F.col("arrived_at") < ntz_literal(end)))
     counts = (in_month.groupBy("preceptor_id").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > k))
     return _named_preceptors(t).join(counts, "preceptor_id").select("preceptor_id", "name", "n")

@@ -15,7 +15,7 @@ from wardline.operators.blocks import distinct_procedure_rows, with_flag
 from wardline.operators.keys import dense_rank_keys
 from wardline.plans.changes import audit_rows
 from wardline.plans.results import WriteResult
-from wardline.functions.columns import ratio_half_away, trim_space
+from wardline.functions.columns import ntz_literal, ratio_half_away, trim_space
 from wardline.sources.schemas import ENCOUNTER_FIELDS
 
 
@@ -291,7 +291,7 @@ def retention_purge(encounter: DataFrame, procedure_rows: DataFrame,
     Procedure rows of encounter ids absent from the encounter table stay.
     Returns one row of removed/kept counts.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     old = F.col("arrived_at") < cut
     enc = encounter.select(F.col("encounter_id").alias("__eid"), F.coalesce(old, F.lit(False)).alias("__old"))
     per_enc = procedure_rows.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("__rows"))
