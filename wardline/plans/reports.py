@@ -376,9 +376,14 @@ LEFT JOIN person r ON r.person_id = e.resident_id LEFT JOIN person pr ON pr.pers
 """
 
 
-def patient_search(t, text: str = "Sali") -> DataFrame:
-    """Patients whose name contains ``text`` ignoring case; the text is literal."""
-    return (_named_patients(t).where(F.col("name").ilike(like_contains(text)))
+def patient_search(t, text: str = "Sali", raw_pattern: bool = False) -> DataFrame:
+    """Patients whose name contains ``text`` ignoring case.
+
+    The text is literal by default; ``raw_pattern=True`` passes it on as a
+    LIKE pattern so '%' and '_' act as wildcards.
+    """
+    pattern = f"%{text}%" if raw_pattern else like_contains(text)
+    return (_named_patients(t).where(F.col("name").ilike(pattern))
             .select("person_id", "name", "insurer_no"))
 
 

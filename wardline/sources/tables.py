@@ -28,6 +28,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str, header: bool = False) -> DataFrame:
+    """Read CSV rows of table ``name`` with its declared schema; a row that
+    does not fit the schema fails the read instead of becoming NULLs."""
+    return (spark.read.schema(SCHEMAS[name]).option("header", header).option("mode", "FAILFAST")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partition_column: str,
+                    lower_bound: int, upper_bound: int, num_partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read table ``name`` from a database in ``num_partitions`` parallel range
+    queries over ``partition_column``, cast to the declared schema."""
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                         upperBound=upper_bound, numPartitions=num_partitions, properties=properties or {})
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 class Tables:
     """Lazy access to every table of one folder: ``Tables(spark, dir).encounter``."""
 
