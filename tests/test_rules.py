@@ -31,7 +31,7 @@ def _move(rows, resident, src, dst):
     return "moved", len(moved), new
 
 
-@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir", "sf_large"])
 def test_reassign_roster_brute(spark, request, which):
     data_dir = request.getfixturevalue(which)
     t = Tables(spark, data_dir)
@@ -50,7 +50,7 @@ def test_reassign_roster_brute(spark, request, which):
     assert new == {r["roster_id"]: (r["weekday"], r["shift"], r["version"]) for r in state}
 
 
-@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir", "sf_large"])
 def test_reassign_sequence_brute(spark, request, which):
     data_dir = request.getfixturevalue(which)
     t = Tables(spark, data_dir)

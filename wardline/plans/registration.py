@@ -96,10 +96,11 @@ def _judge(intake: DataFrame, patient: DataFrame, resident: DataFrame, preceptor
 def register_encounters(intake: DataFrame, encounter: DataFrame, patient: DataFrame,
                         resident: DataFrame, preceptor: DataFrame, care_unit: DataFrame,
                         med_procedure: DataFrame, procedure_rows: DataFrame | None = None,
-                        actor: str = "register_encounters") -> WriteResult:
+                        actor: str = "register_encounters", key_base: DataFrame | None = None) -> WriteResult:
     """Register each request with all its procedure rows, or reject it.
 
-    Accepted requests get encounter ids after the current maximum, dense in
+    Accepted requests get encounter ids after the current maximum (or after
+    ``key_base``, a one-row DataFrame with column ``base``), dense in
     request_id order. Tables returned: appended encounters and procedure rows
     (quantity default 1, billed default false), rejections with a readable
     detail, one INSERT audit row per accepted encounter, and the catalog with
@@ -112,8 +113,8 @@ def register_encounters(intake: DataFrame, encounter: DataFrame, patient: DataFr
     scratch_root(intake.sparkSession)
     judged = _judge(intake, patient, resident, preceptor, care_unit, med_procedure).checkpoint(eager=True)
     accepted = judged.where(F.col("reason").isNull())
-    keys = dense_rank_keys(accepted.select("request_id"), "request_id", "encounter_id",
-                           base=max_key(encounter, "encounter_id"))
+    base = key_base if key_base is not None else max_key(encounter, "encounter_id")
+    keys = dense_rank_keys(accepted.select("request_id"), "request_id", "encounter_id", base=base)
     report = (judged.join(keys, "request_id", "left").select(
         "request_id", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"),
         "reason", "encounter_id",
