@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE re-plans joins and partition counts from
-# runtime sizes, skew-join splits hot keys, and timestamps stay zone-free.
+# runtime sizes, skew-join splits hot keys, timestamps stay zone-free, and
+# streaming state (seen change ids, per-encounter first starts) lives in
+# RocksDB so it can outgrow executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
