@@ -78,3 +78,17 @@ def parse_lines(text: Column) -> Column:
     parsed once and its fields are then read from the bound value.
     """
     return F.transform(F.transform(json_elements(text), parse_element), typed_element)
+
+
+def procedure_list_json(lines, key: str = "request_id"):
+    """One JSON procedure list per ``key`` from typed line rows (columns
+    procedure_id, quantity, actual_min, started_at, note, billed), in
+    ``position`` order when that column exists; NULL fields are left out, as
+    a form would leave them out."""
+    started = F.date_format("started_at", STARTED_AT_FORMAT)
+    item = F.struct(F.col("procedure_id"), F.col("quantity"), F.col("actual_min"), started.alias("started_at"),
+                    F.col("note"), F.col("billed"))
+    order = F.col("position") if "position" in lines.columns else F.lit(0)
+    grouped = lines.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(order.alias("__o"), item.alias("__i"))))
+                                     .alias("__items"))
+    return grouped.select(key, F.to_json(F.transform("__items", lambda x: x["__i"])).alias("procedures_json"))

@@ -77,6 +77,17 @@ def merge_encounter_changes(encounter: DataFrame, changes: DataFrame) -> DataFra
     return out.select(*cols)
 
 
+def commit_merged_snapshot(spark, root: str, encounter: DataFrame, changes: DataFrame) -> str:
+    """Write the merged encounter table as a new committed snapshot version.
+
+    The previous version stays the current one until the new commit record
+    exists, so a stopped run leaves it intact and the merge can be re-run.
+    """
+    from wardline.sources.snapshots import write_snapshot
+
+    return write_snapshot(spark, root, {"encounter": merge_encounter_changes(encounter, changes)})
+
+
 def snapshot_diff_audit(old: DataFrame, new: DataFrame) -> DataFrame:
     """INSERT / UPDATE / DELETE events derived by comparing two snapshots.
 
