@@ -169,3 +169,48 @@ def test_roster_move_cases(spark):
     into_other = spark.createDataFrame([(8, "Fri", "Night", 1, 13, 7, 1)], SCHEMAS["roster"])
     t3 = fixture_tables(spark, {"roster": t.roster.unionByName(into_other)})
     assert rows(_move(spark, t3, 13, ("Tue", "Night"), ("Fri", "Night")).report, "outcome") == [("overlap",)]
+
+
+def test_request_driven_writes(spark):
+    t = fixture_tables(spark)
+    # made-up requests against the hand-made clinic
+    req = spark.createDataFrame([(1, "INS-NEW", " 555-9999 "), (6, "INS-X", "555-0000"), (99, "INS-Y", None)],
+                                "person_id bigint, insurer_no string, phone string")
+    res = writes.update_patient(t.person, t.patient, req)
+    assert rows(res.report, "person_id", "outcome", "insurer_no", "phone") == [
+        (1, "updated", "INS-NEW", " 555-9999 "), (6, "not_patient", None, "555-0006")]
+    assert rows(res.tables["patient"].where("person_id = 1"), "insurer_no") == [("INS-NEW",)]
+    assert rows(res.tables["person"].where("person_id IN (1, 6)"), "person_id", "phone") == [
+        (1, " 555-9999 "), (6, "555-0006")]
+
+    extra = spark.createDataFrame([(16, "Person 16", "17171717171", dt.date(1920, 1, 1), False, None)],
+                                  SCHEMAS["person"])
+    t2 = fixture_tables(spark, {"person": t.person.unionByName(extra),
+                                "patient": t.patient.unionByName(spark.createDataFrame(
+                                    [(16, None, None, None)], SCHEMAS["patient"]))})
+    dele = writes.cascade_delete(t2.person, t2.patient, t2.professional, t2.preceptor, t2.resident, t2.encounter,
+                                 t2.roster, spark.createDataFrame([(16,), (5,), (15,), (10,)], "person_id bigint"))
+    assert rows(dele.report, "person_id", "outcome", "reason", "rows_removed") == [
+        (5, "refused", "referenced_by_encounter", 0), (10, "refused", "referenced_by_encounter", 0),
+        (15, "refused", "referenced_by_encounter", 0), (16, "deleted", None, 2)]
+    assert dele.tables["person"].count() == 15 and dele.tables["patient"].count() == 5
+
+    upd = spark.createDataFrame([(10, 1, 1), (11, 1, 2), (12, 2, 1), (20, 99, 1)],
+                                "request_id bigint, roster_id bigint, expected_version int")
+    ver = roster.apply_versioned(t.roster, upd)
+    assert rows(ver.report, "request_id", "outcome", "new_version") == [
+        (10, "applied", 2), (11, "stale", 1), (12, "applied", 2), (20, "not_found", None)]
+    assert rows(ver.tables["roster"].where("roster_id IN (1, 2, 3)"), "roster_id", "version") == [(1, 2), (2, 2), (3, 1)]
+
+
+def test_roster_sequence_on_clinic(spark):
+    t = fixture_tables(spark)
+    moves = spark.createDataFrame([(12, 1, "Mon", "Morning", "Tue", "Morning"), (12, 2, "Tue", "Morning", "Tue", "Night"),
+                                   (13, 1, "Tue", "Night", "Wed", "Night"), (13, 2, "Tue", "Night", "Fri", "Night")],
+                                  "resident_id bigint, step int, from_weekday string, from_shift string, "
+                                  "to_weekday string, to_shift string")
+    res = roster.reassign_roster_sequence(t.roster, t.resident, moves)
+    assert rows(res.report, "resident_id", "step", "outcome", "rows_moved") == [
+        (12, 1, "moved", 1), (12, 2, "moved", 1), (13, 1, "moved", 1), (13, 2, "nothing_to_move", 0)]
+    assert rows(res.tables["roster"].where("roster_id IN (3, 6)"), "roster_id", "weekday", "shift") == [
+        (3, "Wed", "Night"), (6, "Tue", "Night")]

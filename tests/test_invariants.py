@@ -11,6 +11,7 @@ from wardline.plans import changes, constraints, registration, reports, roster
 from wardline.sources.schemas import ENCOUNTER_FIELDS, SCHEMAS
 from wardline.sources.tables import Tables, read_csv_table
 from tests.fixture import ROWS, fixture_tables
+from tests.test_rules import moves_for_all
 
 
 def test_registration_keeps_a_clean_snapshot_clean(spark, sf_tiny):
@@ -34,7 +35,7 @@ def test_registration_keeps_a_clean_snapshot_clean(spark, sf_tiny):
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_moves_create_no_overlap(spark, request, which):
     t = Tables(spark, request.getfixturevalue(which))
-    res = roster.reassign_roster(t.roster, t.resident)
+    res = roster.reassign_roster(t.roster, t.resident, moves_for_all(t.resident, ("Mon", "Morning"), ("Tue", "Morning")))
     moved = {r["resident_id"] for r in res.report.where("outcome = 'moved'").collect()}
     after = roster.roster_overlaps(res.tables["roster"]).where("weekday = 'Tue' AND shift = 'Morning'")
     assert not moved & {r["resident_id"] for r in after.collect()}

@@ -5,12 +5,20 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from wardline.plans import changes, constraints, roster, teams
 from wardline.sources.tables import Tables
 from tests import brute
 
 
+def moves_for_all(resident, src, dst):
+    """Test requests: every resident moves from ``src`` to ``dst``."""
+    return resident.select(F.col("professional_id").alias("resident_id"),
+                           F.lit(src[0]).alias("from_weekday"), F.lit(src[1]).alias("from_shift"),
+                           F.lit(dst[0]).alias("to_weekday"), F.lit(dst[1]).alias("to_shift"))
+
+
 def _roster_rows(spark, data_dir):
     return [r.asDict() for r in Tables(spark, data_dir).roster.collect()]
 
@@ -37,7 +45,8 @@ def test_reassign_roster_brute(spark, request, which):
     t = Tables(spark, data_dir)
     rows = _roster_rows(spark, data_dir)
     residents = [r[0] for r in t.resident.select("professional_id").collect()]
-    res = roster.reassign_roster(t.roster, t.resident, care_unit=t.care_unit)
+    res = roster.reassign_roster(t.roster, t.resident, moves_for_all(t.resident, ("Mon", "Morning"), ("Tue", "Morning")),
+                                 care_unit=t.care_unit)
     got = {r["resident_id"]: (r["outcome"], r["rows_moved"]) for r in res.report.collect()}
     want, state = {}, rows
     for rid in residents:
@@ -55,7 +64,9 @@ def test_reassign_sequence_brute(spark, request, which):
     data_dir = request.getfixturevalue(which)
     t = Tables(spark, data_dir)
     rows = _roster_rows(spark, data_dir)
-    res = roster.reassign_roster_sequence(t.roster, t.resident)
+    moves = (moves_for_all(t.resident, ("Mon", "Morning"), ("Tue", "Morning")).withColumn("step", F.lit(1))
+             .unionByName(moves_for_all(t.resident, ("Tue", "Morning"), ("Wed", "Morning")).withColumn("step", F.lit(2))))
+    res = roster.reassign_roster_sequence(t.roster, t.resident, moves)
     got = {(r["resident_id"], r["step"]): (r["outcome"], r["rows_moved"]) for r in res.report.collect()}
     want = {}
     state = rows

@@ -120,15 +120,6 @@ def guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return writes.guarded_insert(t.encounter_intake, t.encounter, t.patient, t.resident, t.preceptor).report
 
 
-def update_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return writes.update_patient(t.person, t.patient).report
-
-
-def delete_unbilled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return writes.delete_unbilled(Tables(spark, data_dir).encounter_procedure).report
-
-
 def classify_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return writes.classify_risk(Tables(spark, data_dir).med_procedure).report
 
@@ -138,12 +129,6 @@ def procedure_observed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return writes.procedure_observed_mean(t.med_procedure, t.encounter_procedure).report
 
 
-def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return writes.cascade_delete(t.person, t.patient, t.professional, t.preceptor, t.resident, t.encounter,
-                                 t.roster).report
-
-
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return writes.retention_purge(t.encounter, t.encounter_procedure).report
@@ -160,18 +145,6 @@ def register_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- roster
-def apply_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roster.apply_versioned(Tables(spark, data_dir).roster).report
-
-
-def reassign_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return roster.reassign_roster(t.roster, t.resident, care_unit=t.care_unit).report
-
-
-def reassign_roster_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return roster.reassign_roster_sequence(t.roster, t.resident).report
 
 
 def roster_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.blocks import with_flag
+from wardline.operators.blocks import union_all, with_flag
 from wardline.plans.results import WriteResult
 
 # The closed lists of roster slot text, in calendar order.
@@ -84,24 +84,19 @@ def _unit_names(care_unit: DataFrame | None, judged: DataFrame) -> DataFrame:
     return judged.join(agg, "resident_id", "left")
 
 
-def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame | None = None,
-                    from_slot: tuple[str, str] = ("Mon", "Morning"),
-                    to_slot: tuple[str, str] = ("Tue", "Morning"),
+def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame,
                     care_unit: DataFrame | None = None) -> WriteResult:
     """Move all roster rows of each resident from one slot to another, all or nothing.
 
+    ``moves``: one request per resident (resident_id, from_weekday,
+    from_shift, to_weekday, to_shift), all judged against the given roster.
     Outcome, first that applies: unknown_resident, bad_weekday, bad_shift,
     same_slot (request validation), conflict (the resident already holds the
     destination slot in a unit being moved), overlap (after the move the
     destination slot spans more than one unit), nothing_to_move, moved.
-    ``moves`` has one request per resident (resident_id, from_weekday,
-    from_shift, to_weekday, to_shift); by default every resident moves
-    ``from_slot`` -> ``to_slot``.
+    Returns the roster with weekday and shift changed for moved rows only (the
+    version is not raised) and the refusals with the conflicting unit names.
     """
-    if moves is None:
-        moves = resident.select(F.col("professional_id").alias("resident_id"),
-                                F.lit(from_slot[0]).alias("from_weekday"), F.lit(from_slot[1]).alias("from_shift"),
-                                F.lit(to_slot[0]).alias("to_weekday"), F.lit(to_slot[1]).alias("to_shift"))
     judged = _judge_moves(roster, moves, resident)
     report = judged.select("resident_id", "outcome", "rows_moved")
     refusals = (_unit_names(care_unit, judged.where(F.col("outcome").isin("conflict", "overlap")))
@@ -109,32 +104,26 @@ def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame | N
     return WriteResult(report, {"roster": _apply_moves(roster, judged), "roster_refusals": refusals})
 
 
-def reassign_roster_sequence(roster: DataFrame, resident: DataFrame,
-                             steps: list[tuple[tuple[str, str], tuple[str, str]]] | None = None
-                             ) -> WriteResult:
+def reassign_roster_sequence(roster: DataFrame, resident: DataFrame, moves: DataFrame) -> WriteResult:
     """Apply a sequence of moves per resident, each judged on the roster left
     by the previous step (a refused step changes nothing).
 
-    Residents never affect each other, so every step is one set-based pass
-    over all residents; the state between steps is checkpointed to keep the
-    plan short.
+    ``moves``: (resident_id, step, from_weekday, from_shift, to_weekday,
+    to_shift), at most one move per resident and step. Residents never affect
+    each other, so every step is one set-based pass over all residents; the
+    distinct step numbers (a short list) drive the loop, and the state between
+    steps is checkpointed to keep the plan short.
     """
-    steps = steps or [(("Mon", "Morning"), ("Tue", "Morning")), (("Tue", "Morning"), ("Wed", "Morning"))]
+    steps = [r[0] for r in moves.select("step").distinct().orderBy("step").collect()]
     state = roster
     reports = []
-    for i, (src, dst) in enumerate(steps, start=1):
-        moves = resident.select(F.col("professional_id").alias("resident_id"),
-                                F.lit(src[0]).alias("from_weekday"), F.lit(src[1]).alias("from_shift"),
-                                F.lit(dst[0]).alias("to_weekday"), F.lit(dst[1]).alias("to_shift"))
-        judged = _judge_moves(state, moves, resident)
-        reports.append(judged.select("resident_id", F.lit(i).alias("step"), "outcome", "rows_moved"))
+    for i, step in enumerate(steps):
+        judged = _judge_moves(state, moves.where(F.col("step") == F.lit(step)).drop("step"), resident)
+        reports.append(judged.select("resident_id", F.lit(step).cast("int").alias("step"), "outcome", "rows_moved"))
         state = _apply_moves(state, judged)
-        if i < len(steps):
+        if i < len(steps) - 1:
             state = state.checkpoint(eager=True)
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    return WriteResult(report, {"roster": state})
+    return WriteResult(union_all(reports), {"roster": state})
 
 
 def roster_overlaps(roster: DataFrame) -> DataFrame:
@@ -182,21 +171,14 @@ WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.unit_id = u.unit_id AND r.weekd
 """
 
 
-def apply_versioned(roster: DataFrame, updates: DataFrame | None = None) -> WriteResult:
+def apply_versioned(roster: DataFrame, updates: DataFrame) -> WriteResult:
     """Apply roster updates carrying the version they read (optimistic check).
 
     ``updates`` (request_id, roster_id, expected_version). Per roster row only
     the lowest request_id is judged: applied when its expected version equals
     the current one, else stale; every other request for the row is stale.
-    Applied rows get version + 1. By default two requests per row are built:
-    2*id expecting version 1 and 2*id+1 expecting the current version.
+    Applied rows get version + 1; requests for unknown rows are not_found.
     """
-    if updates is None:
-        a = roster.select((F.col("roster_id") * 2).alias("request_id"), "roster_id",
-                          F.lit(1).alias("expected_version"))
-        b = roster.select((F.col("roster_id") * 2 + 1).alias("request_id"), "roster_id",
-                          F.col("version").alias("expected_version"))
-        updates = a.unionByName(b)
     first = updates.groupBy("roster_id").agg(F.min("request_id").alias("__first"))
     cur = roster.select("roster_id", F.col("version").alias("__cur"))
     j = updates.join(first, "roster_id").join(cur, "roster_id", "left")
@@ -212,17 +194,6 @@ def apply_versioned(roster: DataFrame, updates: DataFrame | None = None) -> Writ
     return WriteResult(report, {"roster": new_roster, "roster_stale_requests": stale})
 
 
-APPLY_VERSIONED_SQL = """
-WITH u AS (SELECT roster_id * 2 AS request_id, roster_id, 1 AS expected FROM roster
-           UNION ALL SELECT roster_id * 2 + 1, roster_id, version FROM roster),
-j AS (SELECT u.*, r.version AS cur, min(u.request_id) OVER (PARTITION BY u.roster_id) AS first
-      FROM u JOIN roster r USING (roster_id))
-SELECT request_id, roster_id,
-  CASE WHEN request_id = first AND expected = cur THEN 'applied' ELSE 'stale' END AS outcome,
-  CASE WHEN request_id = first AND expected = cur THEN cur + 1 ELSE cur END AS new_version
-FROM j
-"""
-
 # Shift of an arrival by its hour of day: Morning 07:00-12:59, Afternoon
 # 13:00-18:59, Night 19:00-06:59 (a night after midnight belongs to the
 # previous day's roster weekday).

@@ -15,7 +15,7 @@ from wardline.operators.blocks import distinct_procedure_rows, with_flag
 from wardline.operators.keys import dense_rank_keys
 from wardline.plans.changes import audit_rows
 from wardline.plans.results import WriteResult
-from wardline.functions.columns import ntz_literal, ratio_half_away, trim_space
+from wardline.functions.columns import ntz_literal, ratio_half_away
 from wardline.sources.schemas import ENCOUNTER_FIELDS
 
 
@@ -80,17 +80,12 @@ FROM f
 """
 
 
-def update_patient(person: DataFrame, patient: DataFrame, requests: DataFrame | None = None) -> WriteResult:
+def update_patient(person: DataFrame, patient: DataFrame, requests: DataFrame) -> WriteResult:
     """Set insurer number and phone for persons who are patients.
 
-    ``requests`` (person_id, insurer_no, phone); by default one per person:
-    insurer 'UPD-<id>' and the current phone with surrounding white space
-    removed. Persons who are not patients are refused and keep their values.
+    ``requests`` (person_id, insurer_no, phone), one per person. Persons who
+    are not patients are refused ('not_patient') and keep their values.
     """
-    if requests is None:
-        requests = person.select("person_id",
-                                 F.concat(F.lit("UPD-"), F.col("person_id").cast("string")).alias("insurer_no"),
-                                 trim_space("phone").alias("phone"))
     req = requests.select("person_id", F.col("insurer_no").alias("__ins"), F.col("phone").alias("__phone"))
     req = with_flag(req, patient.select("person_id"), ["person_id"], "__is_patient")
     people = person.select("person_id", F.col("phone").alias("__old_phone"))
@@ -110,42 +105,24 @@ def update_patient(person: DataFrame, patient: DataFrame, requests: DataFrame |
     return WriteResult(report, {"person": new_person, "patient": new_patient})
 
 
-UPDATE_PATIENT_SQL = """
-SELECT p.person_id,
-  CASE WHEN pa.person_id IS NOT NULL THEN 'updated' ELSE 'not_patient' END AS outcome,
-  CASE WHEN pa.person_id IS NOT NULL THEN 'UPD-' || p.person_id::VARCHAR END AS insurer_no,
-  CASE WHEN pa.person_id IS NOT NULL THEN regexp_replace(p.phone, '^\\s+|\\s+$', '', 'g') ELSE p.phone END AS phone
-FROM person p LEFT JOIN patient pa ON pa.person_id = p.person_id
-"""
-
-
-def delete_unbilled(procedure_rows: DataFrame, requests: DataFrame | None = None) -> WriteResult:
+def delete_unbilled(procedure_rows: DataFrame, requests: DataFrame) -> WriteResult:
     """Delete unbilled procedure rows of the requested (encounter, procedure) keys.
 
-    Returns per key whether anything was deleted and how many rows remain.
-    Default requests: every key of the table.
+    Returns per requested key whether anything was deleted and how many rows
+    remain (repeats included); billed rows always stay.
     """
     keys = ["encounter_id", "procedure_id"]
-    if requests is None:
-        flagged = procedure_rows.withColumn("__req", F.lit(True))
-    else:
-        flagged = with_flag(procedure_rows, requests.select(*keys), keys, "__req")
+    flagged = with_flag(procedure_rows, requests.select(*keys), keys, "__req")
     doomed = F.col("__req") & ~F.col("billed")
     per_key = (flagged.where("__req").groupBy(*keys)
                .agg(F.max(doomed).alias("deleted"), F.count_if(~doomed).alias("rows_left")))
-    if requests is not None:
-        per_key = (requests.select(*keys).distinct().join(per_key, keys, "left")
-                   .select(*keys, F.coalesce("deleted", F.lit(False)).alias("deleted"),
-                           F.coalesce("rows_left", F.lit(0)).alias("rows_left")))
+    per_key = (requests.select(*keys).distinct().join(per_key, keys, "left")
+               .select(*keys, F.coalesce("deleted", F.lit(False)).alias("deleted"),
+                       F.coalesce("rows_left", F.lit(0)).alias("rows_left")))
     kept = flagged.where(~doomed).select(*procedure_rows.columns)
     return WriteResult(per_key, {"encounter_procedure": kept})
 
 
-DELETE_UNBILLED_SQL = """
-SELECT encounter_id, procedure_id, bool_or(NOT billed) AS deleted, count(*) FILTER (WHERE billed) AS rows_left
-FROM encounter_procedure GROUP BY 1, 2
-"""
-
 # Ordered risk patterns of the catalog reclassification: the first pattern
 # found (case-insensitive substring) gives the level; no match gives LOW.
 RISK_PATTERNS = [
@@ -220,18 +197,14 @@ FROM med_procedure m LEFT JOIN s ON s.procedure_id = m.procedure_id
 
 def cascade_delete(person: DataFrame, patient: DataFrame, professional: DataFrame,
                    preceptor: DataFrame, resident: DataFrame, encounter: DataFrame,
-                   roster: DataFrame, requests: DataFrame | None = None,
-                   born_before: dt.date = dt.date(1930, 1, 1)) -> WriteResult:
+                   roster: DataFrame, requests: DataFrame) -> WriteResult:
     """Delete persons with their role rows unless encounters or roster rows
     still reference them.
 
-    ``requests`` (person_id); by default every person born before
-    ``born_before``. References are found by exploding the id columns of the
-    referencing tables, pre-aggregated to distinct ids, and semi-joined to the
-    requested ids.
+    ``requests`` (person_id). References are found by exploding the id
+    columns of the referencing tables, pre-aggregated to distinct ids, and
+    semi-joined to the requested ids.
     """
-    if requests is None:
-        requests = person.where(F.col("birth_date") < F.lit(born_before)).select("person_id")
     req = requests.select("person_id").distinct()
     enc_refs = (encounter.select(F.explode(F.array("patient_id", "resident_id", "preceptor_id")).alias("person_id"))
                 .distinct().join(req, "person_id", "left_semi"))
@@ -265,25 +238,6 @@ def cascade_delete(person: DataFrame, patient: DataFrame, professional: DataFram
     return WriteResult(report, tables)
 
 
-CASCADE_DELETE_SQL = """
-WITH req AS (SELECT person_id FROM person WHERE birth_date < DATE '1930-01-01'),
-f AS (SELECT r.person_id,
-  EXISTS (SELECT 1 FROM encounter e WHERE r.person_id IN (e.patient_id, e.resident_id, e.preceptor_id)) AS enc,
-  EXISTS (SELECT 1 FROM roster o WHERE r.person_id IN (o.resident_id, o.preceptor_id)) AS ros
-  FROM req r)
-SELECT person_id,
-  CASE WHEN enc OR ros THEN 'refused' ELSE 'deleted' END AS outcome,
-  CASE WHEN enc THEN 'referenced_by_encounter' WHEN ros THEN 'referenced_by_roster' END AS reason,
-  CASE WHEN enc OR ros THEN 0 ELSE
-    (SELECT count(*) FROM person x WHERE x.person_id = f.person_id)
-    + (SELECT count(*) FROM patient x WHERE x.person_id = f.person_id)
-    + (SELECT count(*) FROM professional x WHERE x.person_id = f.person_id)
-    + (SELECT count(*) FROM preceptor x WHERE x.professional_id = f.person_id)
-    + (SELECT count(*) FROM resident x WHERE x.professional_id = f.person_id) END AS rows_removed
-FROM f
-"""
-
-
 def retention_purge(encounter: DataFrame, procedure_rows: DataFrame,
                     cutoff: dt.datetime = dt.datetime(2024, 1, 1)) -> WriteResult:
     """Remove encounters that arrived before ``cutoff`` and their procedure rows.
