@@ -521,9 +521,10 @@ def monthly_unit_stats(t) -> DataFrame:
     (month, unit, procedure name); Catalyst turns the rank-1 filter into a
     WindowGroupLimit, so nothing per-encounter is sorted.
     """
-    enc = (t.encounter.join(t.care_unit.select("unit_id", F.col("name").alias("unit_name")), "unit_id")
+    units = t.care_unit.select("unit_id", F.col("name").alias("unit_name"))
+    enc = (t.encounter.join(units.select("unit_id"), "unit_id", "left_semi")
            .withColumn("month", month_text("arrived_at")))
-    stats = enc.groupBy("month", "unit_id", "unit_name").agg(
+    stats = enc.groupBy("month", "unit_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("duration_min").alias("s"), F.count("duration_min").alias("c"))
     rows = distinct_procedure_rows(t.encounter_procedure).select("encounter_id", "procedure_id")
     per_name = (rows.join(enc.select("encounter_id", "month", "unit_id"), "encounter_id")
@@ -532,7 +533,7 @@ def monthly_unit_stats(t) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("month", "unit_id").orderBy(F.desc("k"), F.asc("name")))
     top = (per_name.withColumn("__r", rank).where(F.col("__r") == 1)
            .select("month", "unit_id", F.col("name").alias("top_procedure")))
-    return (stats.join(top, ["month", "unit_id"], "left")
+    return (stats.join(top, ["month", "unit_id"], "left").join(units, "unit_id")
             .select("month", "unit_id", "unit_name", "n", ratio_half_away("s", "c", 1).alias("mean_duration"),
                     "top_procedure"))
 
