@@ -221,6 +221,11 @@ def unit_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.unit_occupancy(t.encounter, t.care_unit)
 
 
+def unit_wait_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.unit_wait_by_risk(t.encounter, t.care_unit, t.encounter_procedure, t.med_procedure)
+
+
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return activity.length_of_stay(t.encounter, t.care_unit)
