@@ -12,8 +12,9 @@ from wardline.plans.reports import encounter_wait_detail
 from wardline.sources.tables import Tables
 
 
-def test_wait_quantiles_rank_bounds(spark, sf_small):
-    t = Tables(spark, sf_small)
+@pytest.mark.parametrize("which", ["sf_small", "sf_large", "odd_dir"])
+def test_wait_quantiles_rank_bounds(spark, request, which):
+    t = Tables(spark, request.getfixturevalue(which))
     waits = collections.defaultdict(list)
     for r in encounter_wait_detail(t).where("wait_min >= 0").collect():
         waits[r["unit_id"]].append(r["wait_min"])
@@ -22,13 +23,21 @@ def test_wait_quantiles_rank_bounds(spark, sf_small):
     for u, ws in waits.items():
         n = len(ws)
         assert got[u]["n"] == n
+        values = sorted(set(ws))
         for q, col in ((0.5, "p50"), (0.9, "p90")):
-            rank = sum(1 for w in ws if w <= got[u][col])
-            assert abs(rank - q * n) <= 0.01 * n + 1, (u, col, rank, n)
-
-
-def test_distinct_patients_within_bounds(spark, sf_small):
-    t = Tables(spark, sf_small)
+            target, tol = q * n, 0.01 * n
+            v = got[u][col]
+            le = sum(1 for w in ws if w <= v)
+            lt = sum(1 for w in ws if w < v)
+            assert v in ws and lt <= target + tol and le >= target - tol, (u, col, lt, le, n)
+            strict_possible = any(abs(sum(1 for w in ws if w <= x) - target) <= tol for x in values)
+            if strict_possible:
+                assert abs(le - target) <= tol, (u, col, le, n)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_large", "odd_dir"])
+def test_distinct_patients_within_bounds(spark, request, which):
+    t = Tables(spark, request.getfixturevalue(which))
     exact = {(r[0], r[1]): r[2] for r in t.encounter.groupBy(
         "unit_id", F.date_format("arrived_at", "yyyy-MM")).agg(F.count_distinct("patient_id")).collect()}
     got = {(r[0], r[1]): r[2] for r in sampling.approx_distinct_patients(t.encounter).collect()}
@@ -37,8 +46,9 @@ def test_distinct_patients_within_bounds(spark, sf_small):
         assert (got[k] == e) if e <= 100 else abs(got[k] - e) <= 0.05 * e
 
 
-def test_heavy_procedures_thresholds(spark, sf_small):
-    t = Tables(spark, sf_small)
+@pytest.mark.parametrize("which", ["sf_small", "sf_large", "odd_dir"])
+def test_heavy_procedures_thresholds(spark, request, which):
+    t = Tables(spark, request.getfixturevalue(which))
     per = collections.Counter()
     unit_of = {r[0]: r[1] for r in t.encounter.select("encounter_id", "unit_id").collect()}
     for r in t.encounter_procedure.select("encounter_id", "procedure_id").collect():

@@ -14,16 +14,19 @@ from wardline.plans.reports import first_starts
 
 
 def approx_wait_quantiles(encounter: DataFrame, procedure_rows: DataFrame,
-                          accuracy: int = 10_000) -> DataFrame:
+                          accuracy: int = 10_000, rank_tolerance: float = 0.01) -> DataFrame:
     """Per unit: exact count and approximate median / 90th percentile of waits.
 
     Waits are minutes from arrival to first procedure start, kept when >= 0.
     ``percentile_approx`` keeps a Greenwald-Khanna summary per unit (rank
     error at most n / ``accuracy``). Waits repeat a lot (minute clocks), so a
     second pass makes the answer tie-aware: for each estimate v it counts
-    waits < v and <= v and takes the largest wait below v instead when that
-    value's rank is closer to the target. The second pass joins the waits
-    with one row per unit, so it is as distributed as the first.
+    waits < v and <= v. v is kept when its rank (waits <= v) lies within
+    ``rank_tolerance`` x n of the target; otherwise the largest wait below v
+    is taken when its rank does; otherwise v stays (a tie group then spans
+    the whole band and v's tie interval holds the target). The second pass
+    joins the waits with one row per unit, so it is as distributed as the
+    first.
     """
     waits = (encounter.select("encounter_id", "unit_id", "arrived_at").join(first_starts(procedure_rows), "encounter_id")
              .where(F.col("first_start") >= F.col("arrived_at"))
@@ -40,8 +43,10 @@ def approx_wait_quantiles(encounter: DataFrame, procedure_rows: DataFrame,
 
     def pick(tag: str, frac: float) -> F.Column:
         target = F.col("n") * F.lit(frac)
-        lower_better = F.abs(F.col(f"lt{tag}") - target) < F.abs(F.col(f"le{tag}") - target)
-        return F.when(F.col(f"lo{tag}").isNotNull() & lower_better, F.col(f"lo{tag}")).otherwise(F.col(f"v{tag}"))
+        tol = F.col("n") * F.lit(rank_tolerance)
+        v_ok = F.abs(F.col(f"le{tag}") - target) <= tol
+        lo_ok = F.col(f"lo{tag}").isNotNull() & (F.abs(F.col(f"lt{tag}") - target) <= tol)
+        return F.when(v_ok, F.col(f"v{tag}")).when(lo_ok, F.col(f"lo{tag}")).otherwise(F.col(f"v{tag}"))
 
     return refined.select("unit_id", "n", pick("50", 0.5).alias("p50"), pick("90", 0.9).alias("p90"))
 
