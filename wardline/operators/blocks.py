@@ -76,3 +76,26 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
         frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
                   for i in range(0, len(frames), 2)]
     return frames[0]
+
+
+def key_flags(df: DataFrame, id_col: str, checks: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
+    """Add one boolean per check: does the row's ``col`` occur in ``keys.key_col``?
+
+    ``checks`` maps flag name -> (column of ``df``, key DataFrame, key column).
+    Instead of one left join per check, which would reshuffle the (possibly
+    wide) rows each time, every check becomes a narrow probe row
+    (id, kind, value); all probes meet a tagged union of the distinct key sets
+    in a single join, and the hits fold back into one row of flags per id.
+    The rows of ``df`` are joined once, by ``id_col`` (unique in ``df``).
+    NULL values never match.
+    """
+    probes = union_all([df.select(id_col, F.lit(flag).alias("__kind"), F.col(col).cast("long").alias("__v"))
+                        for flag, (col, _, _) in checks.items()])
+    known = union_all([keys.select(F.lit(flag).alias("__kind"), F.col(key).cast("long").alias("__v")).distinct()
+                       for flag, (_, keys, key) in checks.items()]).withColumn("__hit", F.lit(True))
+    hits = probes.join(known, ["__kind", "__v"], "left")
+    flags = hits.groupBy(id_col).agg(*[
+        F.max(F.when(F.col("__kind") == flag, F.coalesce(F.col("__hit"), F.lit(False)))).alias(flag)
+        for flag in checks])
+    out = df.join(flags, id_col, "left")
+    return out.select(*df.columns, *[F.coalesce(F.col(flag), F.lit(False)).alias(flag) for flag in checks])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.procedure_json import parse_lines
-from wardline.operators.blocks import with_flag
+from wardline.operators.blocks import key_flags
 from wardline.operators.keys import dense_rank_keys
 from wardline.plans.changes import audit_rows
 from wardline.plans.results import WriteResult
@@ -46,10 +46,11 @@ def _judge(intake: DataFrame, patient: DataFrame, resident: DataFrame, preceptor
            care_unit: DataFrame, med_procedure: DataFrame) -> DataFrame:
     """Requests with parsed lines, the first failing reason and its detail."""
     req = distinct_requests(intake).withColumn("__lines", parse_lines(F.col("procedures_json")))
-    req = with_flag(req, patient.select("person_id"), {"patient_id": "person_id"}, "__pat")
-    req = with_flag(req, resident.select("professional_id"), {"resident_id": "professional_id"}, "__res")
-    req = with_flag(req, preceptor.select("professional_id"), {"preceptor_id": "professional_id"}, "__pre")
-    req = with_flag(req, care_unit.select("unit_id"), ["unit_id"], "__unit")
+    req = key_flags(req, "request_id", {
+        "__pat": ("patient_id", patient, "person_id"),
+        "__res": ("resident_id", resident, "professional_id"),
+        "__pre": ("preceptor_id", preceptor, "professional_id"),
+        "__unit": ("unit_id", care_unit, "unit_id")})
 
     # Catalog check: distinct (request, procedure id) pairs against the catalog.
     ids = req.select("request_id", F.explode("__lines.procedure_id").alias("procedure_id")).where(

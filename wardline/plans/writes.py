@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.blocks import distinct_procedure_rows, with_flag
+from wardline.operators.blocks import distinct_procedure_rows, key_flags, with_flag
 from wardline.operators.keys import dense_rank_keys
 from wardline.plans.changes import audit_rows
 from wardline.plans.results import WriteResult
@@ -46,13 +46,13 @@ def guarded_insert(intake: DataFrame, encounter: DataFrame, patient: DataFrame,
                    resident: DataFrame, preceptor: DataFrame) -> WriteResult:
     """Insert encounter headers whose patient, resident and preceptor all exist.
 
-    Existence is three left joins against distinct key sets; inserted rows get
-    dense keys after the current maximum in request order.
+    Existence is one tagged lookup against the three distinct key sets;
+    inserted rows get dense keys after the current maximum in request order.
     """
-    req = distinct_requests(intake)
-    req = with_flag(req, patient.select("person_id"), {"patient_id": "person_id"}, "__p")
-    req = with_flag(req, resident.select("professional_id"), {"resident_id": "professional_id"}, "__r")
-    req = with_flag(req, preceptor.select("professional_id"), {"preceptor_id": "professional_id"}, "__c")
+    req = key_flags(distinct_requests(intake), "request_id", {
+        "__p": ("patient_id", patient, "person_id"),
+        "__r": ("resident_id", resident, "professional_id"),
+        "__c": ("preceptor_id", preceptor, "professional_id")})
     req = req.withColumn("inserted", F.col("__p") & F.col("__r") & F.col("__c"))
     keyed = dense_rank_keys(req.where("inserted").select("request_id"), "request_id", "encounter_id",
                             base=max_key(encounter, "encounter_id"))
