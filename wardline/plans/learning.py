@@ -96,7 +96,7 @@ def admission_prediction(encounter: DataFrame, procedure_rows: DataFrame, med_pr
     feats = _materialized_features(encounter, procedure_rows, med_procedure)
     train = feats.where(~held_out("encounter_id")).withColumn(
         "label", F.col("admitted_at").isNotNull().cast("double"))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001)
     model = Pipeline(stages=_assembler_stages() + [lr]).fit(train)
     scored = model.transform(feats)
     return scored.select("encounter_id", vector_to_array("probability")[1].alias("p_admit"))
@@ -122,7 +122,7 @@ def procedure_risk_classifier(med_procedure: DataFrame) -> DataFrame:
     tf_c = HashingTF(inputCol="trigrams", outputCol="tf_c", numFeatures=1 << 12)
     assemble = VectorAssembler(inputCols=["tf_w", "tf_c"], outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=50,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=30,
                             regParam=0.01)
     train = base.where(~held_out("procedure_id") & (F.col("label") >= 0))
     model = Pipeline(stages=[words, chars, trigrams, tf_w, tf_c, assemble, idf, lr]).fit(train)
