@@ -228,3 +228,25 @@ def test_supervision_teams_union_find(spark, request, which):
     sizes = collections.Counter(comp.values())
     got = {r["person_id"]: (r["team_id"], r["team_size"]) for r in teams.supervision_teams(t.encounter, t.roster).collect()}
     assert got == {n: (c, sizes[c]) for n, c in comp.items()}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_supervision_mismatch_brute(spark, request, which):
+    import datetime as dt
+    t = Tables(spark, request.getfixturevalue(which))
+    slots = collections.defaultdict(set)
+    for r in t.roster.collect():
+        slots[(r["resident_id"], r["unit_id"], r["weekday"], r["shift"])].add(r["preceptor_id"])
+    want = {}
+    for e in t.encounter.collect():
+        ts = e["arrived_at"]
+        h = ts.hour
+        shift = "Morning" if 7 <= h < 13 else "Afternoon" if 13 <= h < 19 else "Night"
+        day = (ts - dt.timedelta(days=1)) if h < 7 else ts
+        key = (e["resident_id"], e["unit_id"], day.strftime("%a"), shift)
+        if key not in slots:
+            want[e["encounter_id"]] = "resident_not_rostered"
+        elif e["preceptor_id"] not in slots[key]:
+            want[e["encounter_id"]] = "preceptor_not_rostered"
+    got = {r["encounter_id"]: r["reason"] for r in roster.supervision_mismatch(t.encounter, t.roster).collect()}
+    assert got == want
