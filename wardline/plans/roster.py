@@ -200,16 +200,24 @@ def apply_versioned(roster: DataFrame, updates: DataFrame) -> WriteResult:
 SHIFT_STARTS = {"Morning": 7, "Afternoon": 13, "Night": 19}
 
 
-def arrival_slot(ts: Column) -> tuple[Column, Column]:
-    """(weekday text, shift text) of the roster slot covering timestamp ``ts``."""
+def arrival_slot(ts: Column, shift_starts: dict[str, int] | None = None) -> tuple[Column, Column]:
+    """(weekday text, shift text) of the roster slot covering timestamp ``ts``.
+
+    ``shift_starts`` gives the starting hour of Morning, Afternoon and Night
+    (in that order through the day); hours before the Morning start belong to
+    the previous day's Night.
+    """
+    starts = shift_starts or SHIFT_STARTS
+    m, a, n = starts["Morning"], starts["Afternoon"], starts["Night"]
     hour = F.hour(ts)
-    shift = (F.when((hour >= 7) & (hour < 13), F.lit("Morning"))
-             .when((hour >= 13) & (hour < 19), F.lit("Afternoon")).otherwise(F.lit("Night")))
-    day = F.when(hour < 7, F.date_sub(F.to_date(ts), 1)).otherwise(F.to_date(ts))
+    shift = (F.when((hour >= m) & (hour < a), F.lit("Morning"))
+             .when((hour >= a) & (hour < n), F.lit("Afternoon")).otherwise(F.lit("Night")))
+    day = F.when(hour < m, F.date_sub(F.to_date(ts), 1)).otherwise(F.to_date(ts))
     return F.date_format(day, "EEE"), shift
 
 
-def supervision_mismatch(encounter: DataFrame, roster: DataFrame) -> DataFrame:
+def supervision_mismatch(encounter: DataFrame, roster: DataFrame,
+                         shift_starts: dict[str, int] | None = None) -> DataFrame:
     """Encounters whose preceptor is not rostered with the resident in that
     unit at the weekday and shift of arrival.
 
@@ -218,7 +226,7 @@ def supervision_mismatch(encounter: DataFrame, roster: DataFrame) -> DataFrame:
     lists the preceptors of the matching roster rows. Roster text is matched
     exactly as stored.
     """
-    weekday, shift = arrival_slot(F.col("arrived_at"))
+    weekday, shift = arrival_slot(F.col("arrived_at"), shift_starts)
     enc = encounter.select("encounter_id", "arrived_at", "unit_id", "resident_id", "preceptor_id",
                            weekday.alias("weekday"), shift.alias("shift"))
     slots = (roster.groupBy("resident_id", "unit_id", "weekday", "shift")
