@@ -107,28 +107,47 @@ def _repeats(rows: DataFrame, cols: list[str]) -> DataFrame:
             .where(F.col("__n") > 1).drop("__n"))
 
 
+def _repeats_among_distinct(raw: DataFrame, cols: list[str]) -> DataFrame:
+    """Values of ``cols`` held by two or more *different* rows of ``raw``.
+
+    Keys seen on two or more rows are found first with a grouped count on the
+    key columns only (partial aggregation, narrow); only the rows holding such
+    candidate keys are then de-duplicated in full, so exact copies do not
+    count and the whole table is never shuffled row-wide.
+    """
+    present = None
+    for c in cols:
+        present = F.col(c).isNotNull() if present is None else present & F.col(c).isNotNull()
+    candidates = (raw.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+                  .where(F.col("__n") > 1).drop("__n"))
+    rows = raw.join(candidates, cols, "left_semi").distinct()
+    return _repeats(rows, cols)
+
+
 def check_constraints(tables) -> DataFrame:
     """Every row or value of the raw tables that breaks a source-schema rule.
 
     Columns: table_name, rule (pk_repeat, unique_repeat, not_null, list,
     range, fk), column_name, row_key (the row's key as text, or the repeated
     value for pk_repeat and unique_repeat; composite values joined by '/').
-    Foreign keys are checked against the parent tables as given.
+    Foreign keys are checked against the parent tables as given. Row rules run
+    on the rows as stored (copies give the same output row, removed by the
+    final de-duplication of the small violation list).
     """
     parts = []
     for name in LOAD_ORDER:
         rules = RULES[name]
-        rows = tables[name].distinct()
+        rows = tables[name]
         key_text = _text_key(rules.key)
         parts.append(rows.select(F.lit(name).alias("table_name"), F.explode(_row_failures(rules)).alias("__f"),
                                  key_text.alias("row_key"))
                      .select("table_name", F.col("__f.rule").alias("rule"), F.col("__f.column").alias("column_name"),
                              "row_key"))
-        parts.append(_repeats(rows, rules.key).select(
+        parts.append(_repeats_among_distinct(rows, rules.key).select(
             F.lit(name).alias("table_name"), F.lit("pk_repeat").alias("rule"),
             F.lit("/".join(rules.key)).alias("column_name"), _text_key(rules.key).alias("row_key")))
         for cols in rules.unique:
-            parts.append(_repeats(rows, cols).select(
+            parts.append(_repeats_among_distinct(rows, cols).select(
                 F.lit(name).alias("table_name"), F.lit("unique_repeat").alias("rule"),
                 F.lit("/".join(cols)).alias("column_name"), _text_key(cols).alias("row_key")))
         for col, parent, pcol in rules.fks:
