@@ -11,12 +11,12 @@ from wardline.sources.schemas import PROCEDURE_ROW_COLUMNS
 def distinct_procedure_rows(procedure_rows: DataFrame) -> DataFrame:
     """Collapse identical repeated procedure rows (all columns, NULL = NULL).
 
-    The rows are first hash-partitioned by ``encounter_id``. That partitioning
-    already satisfies the clustering needed by the de-duplication and by any
-    later per-encounter aggregate or join on ``encounter_id``, so the largest
-    table is shuffled once instead of once per step.
+    Copies collapse in the map-side partial aggregate before the shuffle, and
+    the shuffle hashes all seven columns, so even an encounter holding a huge
+    share of the rows spreads over many partitions; later joins on
+    ``encounter_id`` are left to AQE, which splits skewed partitions.
     """
-    return procedure_rows.repartition("encounter_id").dropDuplicates(PROCEDURE_ROW_COLUMNS)
+    return procedure_rows.dropDuplicates(PROCEDURE_ROW_COLUMNS)
 
 
 def with_flag(df: DataFrame, keys: DataFrame, on: list[str] | dict[str, str],

@@ -209,12 +209,12 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
 def dedupe_procedure_rows(procedure_rows: DataFrame) -> DataFrame:
     """Distinct procedure rows with their copy count and a key-conflict flag.
 
-    Rows are hash-partitioned by encounter_id once; the per-row count and the
-    per-key count of distinct rows both run on that partitioning.
+    Copies are counted by a grouped aggregate over all columns (partial
+    aggregation collapses copies before the shuffle); distinct rows per
+    (encounter, procedure) are a second, much smaller aggregate joined back.
     """
     cols = [f.name for f in SCHEMAS["encounter_procedure"].fields]
-    distinct_rows = (procedure_rows.repartition("encounter_id").groupBy(*cols)
-                     .agg(F.count(F.lit(1)).alias("copies")))
+    distinct_rows = procedure_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct_rows.groupBy("encounter_id", "procedure_id").agg(F.count(F.lit(1)).alias("__k"))
     return (distinct_rows.join(per_key, ["encounter_id", "procedure_id"])
             .select(*cols, "copies", (F.col("__k") > 1).alias("key_conflict")))

@@ -447,7 +447,7 @@ JOIN med_procedure m ON m.procedure_id = r.procedure_id
 
 def encounter_procedure_count(t) -> DataFrame:
     """Per encounter: unit, arrival and number of distinct procedures (0 if none)."""
-    per_enc = (t.encounter_procedure.select("encounter_id", "procedure_id").repartition("encounter_id")
+    per_enc = (t.encounter_procedure.select("encounter_id", "procedure_id")
                .groupBy("encounter_id").agg(F.count_distinct("procedure_id").alias("n")))
     return (t.encounter.join(per_enc, "encounter_id", "left")
             .select("encounter_id", "unit_id", "arrived_at",
