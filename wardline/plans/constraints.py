@@ -164,8 +164,9 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
     Identical repeated rows collapse first. A remaining row is quarantined for
     a row-level rule, a shared primary key (all holders go), a repeated unique
     value (all holders go) or a foreign key without a kept parent; parents are
-    judged first. The kept key sets that children check against are
-    checkpointed, so each table's plan stays short. Returns a per-table tally
+    judged first. Each table's judged rows are checkpointed once, so every
+    output and every child table's key check reads them instead of redoing
+    the work, and each plan stays short. Returns a per-table tally
     and the clean tables plus a quarantine table (table_name, rules, row_json).
     """
     kept_keys: dict[tuple[str, str], DataFrame] = {}
@@ -186,7 +187,9 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
             flagged = flagged.join(pk, col, "left")
             labels.append(F.when(F.col(col).isNotNull() & F.col(f"__ok{j}").isNull(), F.lit("fk")))
         fails = F.concat(F.transform(_row_failures(rules), lambda f: f["rule"]), F.array_compact(F.array(*labels)))
-        flagged = flagged.withColumn("__fail", fails)
+        # Judged once: the tally, the kept rows, the quarantine and the keys
+        # the child tables check against all read this checkpoint.
+        flagged = flagged.select(*cols, "__copies", fails.alias("__fail")).checkpoint(eager=True)
         good = F.size("__fail") == 0
         kept = flagged.where(good).select(*cols)
         clean[name] = kept
@@ -196,7 +199,7 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
         for child_name in LOAD_ORDER:
             for col, parent, pcol in RULES[child_name].fks:
                 if parent == name and (name, pcol) not in kept_keys:
-                    kept_keys[(name, pcol)] = kept.select(pcol).distinct().checkpoint(eager=True)
+                    kept_keys[(name, pcol)] = kept.select(pcol).distinct()
         tallies.append(flagged.agg(F.sum("__copies").alias("rows_read"), F.count(F.lit(1)).alias("__d"),
                                    F.count_if(good).alias("rows_kept"))
                        .select(F.lit(name).alias("table_name"), F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
