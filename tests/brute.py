@@ -65,7 +65,7 @@ def line(e):
             b if b_t is not None else False, converted)
 
 
-def judge(req, patients, residents, preceptors, units, catalog):
+def assess(req, patients, residents, preceptors, units, catalog):
     """First failing reason of one request, or None when it is accepted."""
     if req["arrived_at"] is None:
         return "arrival_null"

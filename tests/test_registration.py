@@ -14,7 +14,7 @@ def _ids(df, col):
     return {r[0] for r in df.select(col).collect()}
 
 
-def _judge_all(spark, data_dir):
+def _expected_reasons(spark, data_dir):
     t = Tables(spark, data_dir)
     known = dict(patients=_ids(t.patient, "person_id"), residents=_ids(t.resident, "professional_id"),
                  preceptors=_ids(t.preceptor, "professional_id"), units=_ids(t.care_unit, "unit_id"),
@@ -22,11 +22,11 @@ def _judge_all(spark, data_dir):
     reqs = {}
     for r in t.encounter_intake.collect():
         reqs.setdefault(r["request_id"], r.asDict())
-    return t, {rid: brute.judge(r, **known) for rid, r in reqs.items()}, reqs
+    return t, {rid: brute.assess(r, **known) for rid, r in reqs.items()}, reqs
 
 
 def _check(spark, data_dir):
-    t, want, reqs = _judge_all(spark, data_dir)
+    t, want, reqs = _expected_reasons(spark, data_dir)
     res = registration.register_encounters(t.encounter_intake, t.encounter, t.patient, t.resident, t.preceptor,
                                            t.care_unit, t.med_procedure, t.encounter_procedure)
     got = {r["request_id"]: r for r in res.report.collect()}

@@ -1,4 +1,4 @@
-"""Reports against DuckDB reference SQL on generated tables and odd rows."""
+"""Reports against the DuckDB SQL beside them, on generated tables and odd rows."""
 
 import pytest
 

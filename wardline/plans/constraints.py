@@ -73,7 +73,7 @@ RULES: dict[str, TableRules] = {
                               ("preceptor_id", "preceptor", "professional_id")]),
 }
 
-# Parents before children: a foreign key is judged against rows already kept.
+# Parents before children: a foreign key is assessed against rows already kept.
 LOAD_ORDER = ["person", "patient", "professional", "preceptor", "resident", "care_unit", "med_procedure",
               "encounter", "encounter_procedure", "roster"]
 
@@ -164,7 +164,7 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
     Identical repeated rows collapse first. A remaining row is quarantined for
     a row-level rule, a shared primary key (all holders go), a repeated unique
     value (all holders go) or a foreign key without a kept parent; parents are
-    judged first. Each table's judged rows are checkpointed once, so every
+    assessed first. Each table's assessed rows are checkpointed once, so every
     output and every child table's key check reads them instead of redoing
     the work, and each plan stays short. Returns a per-table tally
     and the clean tables plus a quarantine table (table_name, rules, row_json).
@@ -187,7 +187,7 @@ def ingest_clinical_snapshot(tables) -> WriteResult:
             flagged = flagged.join(pk, col, "left")
             labels.append(F.when(F.col(col).isNotNull() & F.col(f"__ok{j}").isNull(), F.lit("fk")))
         fails = F.concat(F.transform(_row_failures(rules), lambda f: f["rule"]), F.array_compact(F.array(*labels)))
-        # Judged once: the tally, the kept rows, the quarantine and the keys
+        # Assessed once: the tally, the kept rows, the quarantine and the keys
         # the child tables check against all read this checkpoint.
         flagged = flagged.select(*cols, "__copies", fails.alias("__fail")).checkpoint(eager=True)
         good = F.size("__fail") == 0

@@ -1,7 +1,7 @@
 """Bulk registration of encounters from intake requests.
 
 A request carries the encounter header and a JSON list of procedures. Each
-request is judged as a whole: it is accepted with all its procedure rows or
+request is assessed as a whole: it is accepted with all its procedure rows or
 rejected with the first failing rule. All per-line checks except the catalog
 lookup run inside the request row with higher-order array functions, so the
 only shuffles are the key lookups and the dense numbering of accepted rows.
@@ -42,7 +42,7 @@ def intake_procedure_lines(intake: DataFrame) -> DataFrame:
         "__e.element_ok")
 
 
-def _judge(intake: DataFrame, patient: DataFrame, resident: DataFrame, preceptor: DataFrame,
+def _assess(intake: DataFrame, patient: DataFrame, resident: DataFrame, preceptor: DataFrame,
            care_unit: DataFrame, med_procedure: DataFrame) -> DataFrame:
     """Requests with parsed lines, the first failing reason and its detail."""
     req = distinct_requests(intake).withColumn("__lines", parse_lines(F.col("procedures_json")))
@@ -107,16 +107,16 @@ def register_encounters(intake: DataFrame, encounter: DataFrame, patient: DataFr
     detail, one INSERT audit row per accepted encounter, and the catalog with
     observed means recomputed for the procedures the new rows touch.
 
-    The judged requests (with their parsed lines) feed five outputs, so they
+    The assessed requests (with their parsed lines) feed five outputs, so they
     are checkpointed once to the shared scratch folder: each JSON list is
     parsed exactly once and a lost executor never forces a re-parse.
     """
     scratch_root(intake.sparkSession)
-    judged = _judge(intake, patient, resident, preceptor, care_unit, med_procedure).checkpoint(eager=True)
-    accepted = judged.where(F.col("reason").isNull())
+    assessed = _assess(intake, patient, resident, preceptor, care_unit, med_procedure).checkpoint(eager=True)
+    accepted = assessed.where(F.col("reason").isNull())
     base = key_base if key_base is not None else max_key(encounter, "encounter_id")
     keys = dense_rank_keys(accepted.select("request_id"), "request_id", "encounter_id", base=base)
-    report = (judged.join(keys, "request_id", "left").select(
+    report = (assessed.join(keys, "request_id", "left").select(
         "request_id", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"),
         "reason", "encounter_id",
         F.when(F.col("reason").isNull(), F.size("__lines")).otherwise(F.lit(0)).cast("int").alias("n_procedures")))
@@ -129,7 +129,7 @@ def register_encounters(intake: DataFrame, encounter: DataFrame, patient: DataFr
     new_rows = acc.select("encounter_id", F.explode("__lines").alias("__e")).select(
         "encounter_id", "__e.procedure_id", "__e.quantity", "__e.actual_min", "__e.started_at", "__e.note",
         "__e.billed")
-    rejections = judged.where(F.col("reason").isNotNull()).select("request_id", "reason", "detail")
+    rejections = assessed.where(F.col("reason").isNotNull()).select("request_id", "reason", "detail")
     image = F.struct(*[F.col(f) for f in ENCOUNTER_FIELDS])
     audit = audit_rows(new_encounters.select(
         F.xxhash64(F.lit("register_encounters"), F.col("encounter_id")).alias("change_id"), "encounter_id",

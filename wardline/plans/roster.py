@@ -19,9 +19,9 @@ WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 SHIFTS = ["Morning", "Afternoon", "Night"]
 
 
-def _judge_moves(roster: DataFrame, moves: DataFrame, resident: DataFrame | None = None) -> DataFrame:
+def _assess_moves(roster: DataFrame, moves: DataFrame, resident: DataFrame | None = None) -> DataFrame:
     """Outcome per move request (resident_id, from_weekday, from_shift,
-    to_weekday, to_shift) judged against ``roster``; slot text is exact.
+    to_weekday, to_shift) assessed against ``roster``; slot text is exact.
 
     Checks in order: unknown_resident (when ``resident`` is given),
     bad_weekday, bad_shift, same_slot, conflict, overlap, nothing_to_move;
@@ -61,10 +61,10 @@ def _judge_moves(roster: DataFrame, moves: DataFrame, resident: DataFrame | None
                     F.array_sort(F.array_intersect(from_units, dest_units)).alias("conflict_units"))
 
 
-def _apply_moves(roster: DataFrame, judged: DataFrame) -> DataFrame:
+def _apply_moves(roster: DataFrame, assessed: DataFrame) -> DataFrame:
     """Roster with weekday and shift changed for rows of accepted moves only;
     the version is not raised."""
-    ok = judged.where(F.col("outcome") == "moved").select(
+    ok = assessed.where(F.col("outcome") == "moved").select(
         "resident_id", "from_weekday", "from_shift", "to_weekday", "to_shift")
     j = roster.join(ok, "resident_id", "left")
     hit = (F.col("from_weekday").isNotNull() & (F.col("weekday") == F.col("from_weekday"))
@@ -74,14 +74,14 @@ def _apply_moves(roster: DataFrame, judged: DataFrame) -> DataFrame:
                     "unit_id", "resident_id", "preceptor_id", "version")
 
 
-def _unit_names(care_unit: DataFrame | None, judged: DataFrame) -> DataFrame:
+def _unit_names(care_unit: DataFrame | None, assessed: DataFrame) -> DataFrame:
     if care_unit is None:
-        return judged.withColumn("detail", F.array_join(F.transform("conflict_units", lambda u: u.cast("string")), ", "))
+        return assessed.withColumn("detail", F.array_join(F.transform("conflict_units", lambda u: u.cast("string")), ", "))
     names = care_unit.select(F.col("unit_id").alias("__u"), F.col("name").alias("__n"))
-    ex = judged.select("resident_id", F.explode("conflict_units").alias("__u")).join(names, "__u", "left")
+    ex = assessed.select("resident_id", F.explode("conflict_units").alias("__u")).join(names, "__u", "left")
     agg = ex.groupBy("resident_id").agg(F.array_join(F.array_sort(F.collect_list(
         F.coalesce("__n", F.col("__u").cast("string")))), ", ").alias("detail"))
-    return judged.join(agg, "resident_id", "left")
+    return assessed.join(agg, "resident_id", "left")
 
 
 def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame,
@@ -89,7 +89,7 @@ def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame,
     """Move all roster rows of each resident from one slot to another, all or nothing.
 
     ``moves``: one request per resident (resident_id, from_weekday,
-    from_shift, to_weekday, to_shift), all judged against the given roster.
+    from_shift, to_weekday, to_shift), all assessed against the given roster.
     Outcome, first that applies: unknown_resident, bad_weekday, bad_shift,
     same_slot (request validation), conflict (the resident already holds the
     destination slot in a unit being moved), overlap (after the move the
@@ -97,15 +97,15 @@ def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame,
     Returns the roster with weekday and shift changed for moved rows only (the
     version is not raised) and the refusals with the conflicting unit names.
     """
-    judged = _judge_moves(roster, moves, resident)
-    report = judged.select("resident_id", "outcome", "rows_moved")
-    refusals = (_unit_names(care_unit, judged.where(F.col("outcome").isin("conflict", "overlap")))
+    assessed = _assess_moves(roster, moves, resident)
+    report = assessed.select("resident_id", "outcome", "rows_moved")
+    refusals = (_unit_names(care_unit, assessed.where(F.col("outcome").isin("conflict", "overlap")))
                 .select("resident_id", "outcome", "detail"))
-    return WriteResult(report, {"roster": _apply_moves(roster, judged), "roster_refusals": refusals})
+    return WriteResult(report, {"roster": _apply_moves(roster, assessed), "roster_refusals": refusals})
 
 
 def reassign_roster_sequence(roster: DataFrame, resident: DataFrame, moves: DataFrame) -> WriteResult:
-    """Apply a sequence of moves per resident, each judged on the roster left
+    """Apply a sequence of moves per resident, each assessed on the roster left
     by the previous step (a refused step changes nothing).
 
     ``moves``: (resident_id, step, from_weekday, from_shift, to_weekday,
@@ -118,9 +118,9 @@ def reassign_roster_sequence(roster: DataFrame, resident: DataFrame, moves: Data
     state = roster
     reports = []
     for i, step in enumerate(steps):
-        judged = _judge_moves(state, moves.where(F.col("step") == F.lit(step)).drop("step"), resident)
-        reports.append(judged.select("resident_id", F.lit(step).cast("int").alias("step"), "outcome", "rows_moved"))
-        state = _apply_moves(state, judged)
+        assessed = _assess_moves(state, moves.where(F.col("step") == F.lit(step)).drop("step"), resident)
+        reports.append(assessed.select("resident_id", F.lit(step).cast("int").alias("step"), "outcome", "rows_moved"))
+        state = _apply_moves(state, assessed)
         if i < len(steps) - 1:
             state = state.checkpoint(eager=True)
     return WriteResult(union_all(reports), {"roster": state})
@@ -175,7 +175,7 @@ def apply_versioned(roster: DataFrame, updates: DataFrame) -> WriteResult:
     """Apply roster updates carrying the version they read (optimistic check).
 
     ``updates`` (request_id, roster_id, expected_version). Per roster row only
-    the lowest request_id is judged: applied when its expected version equals
+    the lowest request_id is assessed: applied when its expected version equals
     the current one, else stale; every other request for the row is stale.
     Applied rows get version + 1; requests for unknown rows are not_found.
     """
