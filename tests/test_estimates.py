@@ -2,7 +2,6 @@
 held-out data or exact recomputation."""
 
 import collections
-import math
 
 import pytest
 from pyspark.sql import functions as F

@@ -5,7 +5,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from wardline.plans import changes, constraints, registration, reports, roster
 from wardline.sources.schemas import ENCOUNTER_FIELDS, SCHEMAS

@@ -42,7 +42,6 @@ def test_report_matches_sql(spark, request, which, name, sql):
 
 
 def test_wait_detail_reaggregates_to_unit_mean(spark, sf_small):
-    from pyspark.sql import functions as F
     t = Tables(spark, sf_small)
     detail = reports.encounter_wait_detail(t).where("wait_min >= 0")
     per_unit = {r[0]: r[1] for r in detail.groupBy("unit_id").count().collect()}

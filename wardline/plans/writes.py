@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wardline.operators.blocks import distinct_procedure_rows, key_flags, with_flag
 from wardline.operators.keys import dense_rank_keys
-from wardline.plans.changes import audit_rows
 from wardline.plans.results import WriteResult
 from wardline.functions.columns import ntz_literal, ratio_half_away
 from wardline.sources.schemas import ENCOUNTER_FIELDS
