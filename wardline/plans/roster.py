@@ -222,19 +222,18 @@ def supervision_mismatch(encounter: DataFrame, roster: DataFrame,
     unit at the weekday and shift of arrival.
 
     reason: 'resident_not_rostered' when the resident has no roster row for
-    that unit and slot, else 'preceptor_not_rostered'. rostered_preceptors
-    lists the preceptors of the matching roster rows. Roster text is matched
-    exactly as stored.
+    that unit and slot, else 'preceptor_not_rostered'. Both tests are key
+    lookups against distinct roster keys (no per-slot lists are collected).
+    Roster text is matched exactly as stored.
     """
     weekday, shift = arrival_slot(F.col("arrived_at"), shift_starts)
     enc = encounter.select("encounter_id", "arrived_at", "unit_id", "resident_id", "preceptor_id",
                            weekday.alias("weekday"), shift.alias("shift"))
-    slots = (roster.groupBy("resident_id", "unit_id", "weekday", "shift")
-             .agg(F.array_sort(F.collect_set("preceptor_id")).alias("rostered_preceptors")))
-    j = enc.join(slots, ["resident_id", "unit_id", "weekday", "shift"], "left")
-    reason = (F.when(F.col("rostered_preceptors").isNull(), F.lit("resident_not_rostered"))
-              .when(~F.array_contains("rostered_preceptors", F.col("preceptor_id")),
-                    F.lit("preceptor_not_rostered")))
-    return (j.select("encounter_id", "arrived_at", "unit_id", "resident_id", "preceptor_id", "weekday", "shift",
-                     "rostered_preceptors", reason.alias("reason"))
+    slot = ["resident_id", "unit_id", "weekday", "shift"]
+    flagged = with_flag(enc, roster.select(*slot), slot, "__slot")
+    flagged = with_flag(flagged, roster.select(*slot, "preceptor_id"), slot + ["preceptor_id"], "__pair")
+    reason = (F.when(~F.col("__slot"), F.lit("resident_not_rostered"))
+              .when(~F.col("__pair"), F.lit("preceptor_not_rostered")))
+    return (flagged.select("encounter_id", "arrived_at", "unit_id", "resident_id", "preceptor_id", "weekday",
+                           "shift", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
