@@ -250,3 +250,12 @@ def test_supervision_mismatch_brute(spark, request, which):
             want[e["encounter_id"]] = "preceptor_not_rostered"
     got = {r["encounter_id"]: r["reason"] for r in roster.supervision_mismatch(t.encounter, t.roster).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("bucket_size", [1, 7, 1 << 20])
+def test_audit_consistency_any_bucket_size(spark, odd_dir, bucket_size):
+    t = Tables(spark, odd_dir)
+    base = {r["change_id"]: r["problem"] for r in changes.audit_consistency(t.encounter, t.encounter_change).collect()}
+    got = {r["change_id"]: r["problem"]
+           for r in changes.audit_consistency(t.encounter, t.encounter_change, bucket_size).collect()}
+    assert got == base

@@ -109,20 +109,34 @@ def snapshot_diff_audit(old: DataFrame, new: DataFrame) -> DataFrame:
             .where(F.col("op").isNotNull()))
 
 
-def audit_consistency(encounter: DataFrame, changes: DataFrame) -> DataFrame:
+def audit_consistency(encounter: DataFrame, changes: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     """Changes whose before image is not the previous state of the encounter,
     or whose op does not fit its images (op_mismatch wins).
 
     The previous state is the prior change's after image within the
-    encounter's change_id order, or the snapshot row for the first change.
+    encounter's change_id order, or the snapshot row for the first change. To
+    keep an encounter with a huge number of changes out of a single task,
+    changes fall into fixed change_id buckets: inside an (encounter, bucket)
+    the previous change comes from a window over at most ``bucket_size``
+    changes, and the first change of a bucket takes the last after image of
+    the encounter's previous bucket from a window over one row per bucket.
     """
-    ch = distinct_changes(changes)
-    snap = encounter.select(F.col("encounter_id").alias("__eid"), _image(encounter).alias("__snap"))
-    w = Window.partitionBy("encounter_id").orderBy("change_id")
-    ordered = (ch.withColumn("__prev", F.lag("after").over(w))
-               .withColumn("__first", F.row_number().over(w) == 1))
-    j = ordered.join(snap, ordered.encounter_id == snap.__eid, "left")
-    expected = F.when(F.col("__first"), F.col("__snap")).otherwise(F.col("__prev"))
+    ch = distinct_changes(changes).withColumn("__b", F.floor(F.col("change_id") / F.lit(bucket_size)).cast("long"))
+    w_in = Window.partitionBy("encounter_id", "__b").orderBy("change_id")
+    ordered = (ch.withColumn("__prev", F.lag("after").over(w_in))
+               .withColumn("__first_in_bucket", F.row_number().over(w_in) == 1))
+    per_bucket = ch.groupBy(F.col("encounter_id").alias("__eid"), F.col("__b").alias("__bb")).agg(
+        F.max_by(F.col("after"), F.col("change_id")).alias("__last_after"))
+    w_b = Window.partitionBy("__eid").orderBy("__bb")
+    per_bucket = (per_bucket.withColumn("__bucket_prev", F.lag("__last_after").over(w_b))
+                  .withColumn("__has_prev_bucket", F.row_number().over(w_b) > 1)
+                  .drop("__last_after"))
+    snap = encounter.select(F.col("encounter_id").alias("__sid"), _image(encounter).alias("__snap"))
+    j = (ordered.join(per_bucket, (F.col("encounter_id") == F.col("__eid")) & (F.col("__b") == F.col("__bb")))
+         .join(snap, F.col("encounter_id") == F.col("__sid"), "left"))
+    expected = (F.when(~F.col("__first_in_bucket"), F.col("__prev"))
+                .when(F.col("__has_prev_bucket"), F.col("__bucket_prev"))
+                .otherwise(F.col("__snap")))
     op_bad = (((F.col("op") == "INSERT") & F.col("before").isNotNull())
               | (F.col("op").isin("UPDATE", "DELETE") & F.col("before").isNull()))
     before_bad = ~F.col("before").eqNullSafe(expected)
