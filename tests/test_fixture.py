@@ -214,3 +214,13 @@ def test_roster_sequence_on_clinic(spark):
         (12, 1, "moved", 1), (12, 2, "moved", 1), (13, 1, "moved", 1), (13, 2, "nothing_to_move", 0)]
     assert rows(res.tables["roster"].where("roster_id IN (3, 6)"), "roster_id", "weekday", "shift") == [
         (3, "Wed", "Night"), (6, "Tue", "Night")]
+
+
+def test_display_orders(spark):
+    t = fixture_tables(spark)
+    assert [r["resident_id"] for r in reports.resident_ranking(t, ordered=True).collect()] == [11, 12, 13, 14, 15]
+    assert [r["resident_id"] for r in reports.resident_mean_duration(t, ordered=True).collect()] == [14, 11, 12, 13, 15]
+    assert [(r["unit_id"], r["resident_id"]) for r in reports.roster_load(t, ordered=True).collect()] == [
+        (1, 11), (1, 12), (3, 15), (2, 13), (2, 14)]
+    assert [r["unit_id"] for r in reports.unit_mean_wait(t, ordered=True).collect()] == [2, 3, 4, 1]
+    assert [r["unit_id"] for r in reports.monthly_unit_stats(t, ordered=True).collect()] == [4, 1, 3, 2]

@@ -36,11 +36,15 @@ def _person_names(t, id_col: str, name_col: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- staff
-def resident_ranking(t) -> DataFrame:
-    """Encounters per resident; residents without encounters count zero."""
+def resident_ranking(t, ordered: bool = False) -> DataFrame:
+    """Encounters per resident; residents without encounters count zero.
+
+    ``ordered`` sorts for display: most encounters first, then by name.
+    """
     per_resident = t.encounter.groupBy("resident_id").agg(F.count(F.lit(1)).alias("n"))
-    return (_named_residents(t).join(per_resident, "resident_id", "left")
-            .select("resident_id", "name", F.coalesce("n", F.lit(0)).alias("n")))
+    out = (_named_residents(t).join(per_resident, "resident_id", "left")
+           .select("resident_id", "name", F.coalesce("n", F.lit(0)).alias("n")))
+    return out.orderBy(F.desc("n"), F.asc("name"), F.asc("resident_id")) if ordered else out
 
 
 RESIDENT_RANKING_SQL = """
@@ -51,14 +55,19 @@ GROUP BY 1, 2
 """
 
 
-def resident_mean_duration(t) -> DataFrame:
-    """Encounters and mean duration (1 decimal, half away from zero) per resident."""
+def resident_mean_duration(t, ordered: bool = False) -> DataFrame:
+    """Encounters and mean duration (1 decimal, half away from zero) per resident.
+
+    ``ordered`` sorts for display: longest mean first, residents without a
+    mean last.
+    """
     per_resident = t.encounter.groupBy("resident_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("duration_min").alias("s"),
         F.count("duration_min").alias("c"))
-    return (_named_residents(t).join(per_resident, "resident_id", "left")
-            .select("resident_id", "name", F.coalesce("n", F.lit(0)).alias("n"),
-                    ratio_half_away("s", "c", 1).alias("mean_duration")))
+    out = (_named_residents(t).join(per_resident, "resident_id", "left")
+           .select("resident_id", "name", F.coalesce("n", F.lit(0)).alias("n"),
+                   ratio_half_away("s", "c", 1).alias("mean_duration")))
+    return out.orderBy(F.desc_nulls_last("mean_duration"), F.asc("resident_id")) if ordered else out
 
 
 RESIDENT_MEAN_DURATION_SQL = """
@@ -96,13 +105,17 @@ GROUP BY 1, 2 HAVING count(*) > 5
 """
 
 
-def roster_load(t) -> DataFrame:
-    """Weekly roster slots per (unit, resident), whatever the slot text."""
+def roster_load(t, ordered: bool = False) -> DataFrame:
+    """Weekly roster slots per (unit, resident), whatever the slot text.
+
+    ``ordered`` sorts for display by unit name, then resident name.
+    """
     per_pair = t.roster.groupBy("unit_id", "resident_id").agg(F.count(F.lit(1)).alias("n"))
     units = t.care_unit.select("unit_id", F.col("name").alias("unit_name"))
     residents = _named_residents(t).select("resident_id", F.col("name").alias("resident_name"))
-    return (per_pair.join(units, "unit_id").join(residents, "resident_id")
-            .select("unit_id", "unit_name", "resident_id", "resident_name", "n"))
+    out = (per_pair.join(units, "unit_id").join(residents, "resident_id")
+           .select("unit_id", "unit_name", "resident_id", "resident_name", "n"))
+    return out.orderBy("unit_name", "resident_name", "unit_id", "resident_id") if ordered else out
 
 
 ROSTER_LOAD_SQL = """
@@ -482,24 +495,32 @@ FROM encounter e JOIN (SELECT encounter_id, min(started_at) AS first_start FROM
 """
 
 
-def unit_waits(encounter: DataFrame, starts: DataFrame, care_unit: DataFrame) -> DataFrame:
-    """Counted encounters and mean wait per care unit from per-encounter first starts."""
+def unit_waits(encounter: DataFrame, starts: DataFrame, care_unit: DataFrame, ordered: bool = False) -> DataFrame:
+    """Counted encounters and mean wait per care unit from per-encounter first starts.
+
+    ``ordered`` sorts for display by the unrounded mean wait, longest first,
+    units without waits last; the unrounded value is dropped after sorting.
+    """
     waits = (encounter.select("encounter_id", "unit_id", "arrived_at").join(starts, "encounter_id")
              .where(F.col("first_start") >= F.col("arrived_at"))
              .select("unit_id", micros_between("arrived_at", "first_start").alias("w")))
     per_unit = waits.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("s"))
-    return (care_unit.select("unit_id", "name").join(per_unit, "unit_id", "left")
-            .select("unit_id", "name", F.coalesce("n", F.lit(0)).alias("n"),
-                    ratio_half_away("s", F.col("n") * F.lit(60_000_000), 1).alias("mean_wait_min")))
+    out = (care_unit.select("unit_id", "name").join(per_unit, "unit_id", "left")
+           .select("unit_id", "name", F.coalesce("n", F.lit(0)).alias("n"),
+                   ratio_half_away("s", F.col("n") * F.lit(60_000_000), 1).alias("mean_wait_min"),
+                   (F.col("s") / F.col("n")).alias("__raw")))
+    if ordered:
+        out = out.orderBy(F.desc_nulls_last("__raw"), F.asc("unit_id"))
+    return out.drop("__raw")
 
 
-def unit_mean_wait(t) -> DataFrame:
+def unit_mean_wait(t, ordered: bool = False) -> DataFrame:
     """Per unit: counted encounters and mean minutes from arrival to first start.
 
     Two-level aggregate: first start per encounter, then per unit. Starts
     before arrival are not counted; every care unit is listed.
     """
-    return unit_waits(t.encounter, first_starts(t.encounter_procedure), t.care_unit)
+    return unit_waits(t.encounter, first_starts(t.encounter_procedure), t.care_unit, ordered)
 
 
 UNIT_MEAN_WAIT_SQL = """
@@ -514,7 +535,7 @@ FROM care_unit u LEFT JOIN a ON a.unit_id = u.unit_id
 """
 
 
-def monthly_unit_stats(t) -> DataFrame:
+def monthly_unit_stats(t, ordered: bool = False) -> DataFrame:
     """Per (month, unit): encounters, mean duration and the most frequent procedure.
 
     The top procedure is ranked on an aggregate that is already one row per
@@ -533,9 +554,10 @@ def monthly_unit_stats(t) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("month", "unit_id").orderBy(F.desc("k"), F.asc("name")))
     top = (per_name.withColumn("__r", rank).where(F.col("__r") == 1)
            .select("month", "unit_id", F.col("name").alias("top_procedure")))
-    return (stats.join(top, ["month", "unit_id"], "left").join(units, "unit_id")
-            .select("month", "unit_id", "unit_name", "n", ratio_half_away("s", "c", 1).alias("mean_duration"),
-                    "top_procedure"))
+    out = (stats.join(top, ["month", "unit_id"], "left").join(units, "unit_id")
+           .select("month", "unit_id", "unit_name", "n", ratio_half_away("s", "c", 1).alias("mean_duration"),
+                   "top_procedure"))
+    return out.orderBy(F.desc("month"), F.asc("unit_name"), F.asc("unit_id")) if ordered else out
 
 
 MONTHLY_UNIT_STATS_SQL = """
