@@ -156,6 +156,11 @@ def roster_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.roster_coverage_gaps(t.care_unit, t.roster)
 
 
+def resident_night_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return roster.resident_night_load(t.encounter, t.roster, t.resident, t.person)
+
+
 def supervision_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return roster.supervision_mismatch(t.encounter, t.roster)

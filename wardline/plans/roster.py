@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import ratio_half_away
 from wardline.operators.blocks import union_all, with_flag
 from wardline.plans.results import WriteResult
 
@@ -237,3 +238,35 @@ def supervision_mismatch(encounter: DataFrame, roster: DataFrame,
     return (flagged.select("encounter_id", "arrived_at", "unit_id", "resident_id", "preceptor_id", "weekday",
                            "shift", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def resident_night_load(encounter: DataFrame, roster: DataFrame, resident: DataFrame, person: DataFrame,
+                        shift_starts: dict[str, int] | None = None) -> DataFrame:
+    """Per resident (with a person row): rostered Night slots (exact text),
+    encounters, encounters arriving in Night hours and their percent share
+    (1 decimal, half away from zero; NULL without encounters). For duty-hour
+    reviews; both counts are partial aggregates joined on the resident id."""
+    _, shift = arrival_slot(F.col("arrived_at"), shift_starts)
+    enc = encounter.groupBy("resident_id").agg(F.count(F.lit(1)).alias("encounters"),
+                                               F.count_if(shift == "Night").alias("night_encounters"))
+    slots = roster.groupBy("resident_id").agg(F.count_if(F.col("shift") == "Night").alias("night_slots"))
+    names = (resident.join(person, resident.professional_id == person.person_id)
+             .select(F.col("professional_id").alias("resident_id"), "name"))
+    j = names.join(slots, "resident_id", "left").join(enc, "resident_id", "left")
+    n = F.coalesce("encounters", F.lit(0))
+    night = F.coalesce("night_encounters", F.lit(0))
+    return j.select("resident_id", "name", F.coalesce("night_slots", F.lit(0)).alias("night_slots"),
+                    n.alias("encounters"), night.alias("night_encounters"),
+                    F.when(n > 0, ratio_half_away(night * F.lit(100), n, 1)).alias("night_pct"))
+
+
+RESIDENT_NIGHT_LOAD_SQL = """
+WITH e AS (SELECT resident_id, count(*) AS n,
+             count(*) FILTER (WHERE hour(arrived_at) >= 19 OR hour(arrived_at) < 7) AS night FROM encounter GROUP BY 1),
+s AS (SELECT resident_id, count(*) FILTER (WHERE shift = 'Night') AS night_slots FROM roster GROUP BY 1)
+SELECT r.professional_id AS resident_id, p.name, coalesce(s.night_slots, 0) AS night_slots, coalesce(e.n, 0) AS encounters,
+  coalesce(e.night, 0) AS night_encounters,
+  CASE WHEN coalesce(e.n, 0) > 0 THEN floor((e.night * 2000 + e.n) / (2 * e.n)) / 10 END AS night_pct
+FROM resident r JOIN person p ON p.person_id = r.professional_id
+LEFT JOIN s ON s.resident_id = r.professional_id LEFT JOIN e ON e.resident_id = r.professional_id
+"""
