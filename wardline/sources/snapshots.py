@@ -30,7 +30,7 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Name of the newest committed version (one small row read)."""
-    row = committed_versions(spark, root).orderBy(F.desc("seq")).limit(1).collect()
+    row = committed_versions(spark, root).orderBy(F.desc("seq"), F.desc("version")).limit(1).collect()
     return row[0]["version"] if row else None
 
 
