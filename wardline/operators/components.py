@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     label of that label. Every round is a pair of joins and a grouped
     minimum over the distinct edge list; rounds stop when no label changes (one
     count per round). The label table is checkpointed to the shared scratch
-    folder every round so the plan stays short and survives lost executors. Returns (node, label); raises if labels still
-    change after ``max_iterations`` rounds rather than return a partial answer.
+    folder every round so the plan stays short and survives lost executors.
+    Returns (node, label); raises if labels still change after
+    ``max_iterations`` rounds rather than return a partial answer.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
