@@ -14,3 +14,12 @@ def test_defaults_turn_on_adaptive_execution():
     assert DEFAULT_CONF["spark.sql.adaptive.enabled"] == "true"
     assert DEFAULT_CONF["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert DEFAULT_CONF["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_tables_of_names_missing_tables(spark):
+    import pytest
+    from wardline.sources.tables import Tables
+    t = Tables.of(spark, {"roster": spark.range(1)})
+    assert t.roster.count() == 1
+    with pytest.raises(KeyError):
+        t.encounter

@@ -48,64 +48,69 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, partit
 class Tables:
     """Lazy access to every table of one folder: ``Tables(spark, dir).encounter``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None):
         self.spark = spark
         self.data_dir = data_dir
 
     @classmethod
     def of(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         """Tables backed by given DataFrames (other names still read from nowhere)."""
-        obj = cls(spark, "")
+        obj = cls(spark, None)
         obj.__dict__.update(frames)
         return obj
 
+    def _read(self, name: str) -> DataFrame:
+        if self.data_dir is None:
+            raise KeyError(f"table {name} was not given")
+        return read_table(self.spark, self.data_dir, name)
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     @cached_property
     def care_unit(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "care_unit")
+        return self._read("care_unit")
 
     @cached_property
     def med_procedure(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "med_procedure")
+        return self._read("med_procedure")
 
     @cached_property
     def person(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "person")
+        return self._read("person")
 
     @cached_property
     def patient(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "patient")
+        return self._read("patient")
 
     @cached_property
     def professional(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "professional")
+        return self._read("professional")
 
     @cached_property
     def preceptor(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "preceptor")
+        return self._read("preceptor")
 
     @cached_property
     def resident(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "resident")
+        return self._read("resident")
 
     @cached_property
     def encounter(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "encounter")
+        return self._read("encounter")
 
     @cached_property
     def encounter_procedure(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "encounter_procedure")
+        return self._read("encounter_procedure")
 
     @cached_property
     def roster(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "roster")
+        return self._read("roster")
 
     @cached_property
     def encounter_intake(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "encounter_intake")
+        return self._read("encounter_intake")
 
     @cached_property
     def encounter_change(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "encounter_change")
+        return self._read("encounter_change")
