@@ -124,7 +124,7 @@ def bucket_pairs(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], label
     return found
 
 
-def _by_key(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def by_key(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Sorted batches as tables of whole groups, with the bounds of the groups."""
     held: list[pa.RecordBatch] = []
 
@@ -223,7 +223,7 @@ def _bucketed(members: DataFrame, percent: int) -> DataFrame:
     rows = members.withColumn("pair", F.explode(pair)).drop("members").repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in _by_key(batches, ["bucket", "pair"]):
+        for table, bounds in by_key(batches, ["bucket", "pair"]):
             ids, sizes = table.column("doc_id").to_numpy(), table.column("n").to_numpy()
             bits, labels = table.column("bits").to_pylist(), table.column("label").to_numpy() if labelled else None
             found: set = set()

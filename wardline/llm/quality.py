@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardline.llm.texts import flat, join_bytes, read_table, slices
 
@@ -173,7 +174,7 @@ def fit_on(docs: DataFrame, labels: DataFrame, most: int = 1200, most_bytes: int
 def score(docs: DataFrame, net: Network, text: str = "text", out: str = "score") -> DataFrame:
     """Add column ``out``, the probability that a text is good; null counts as empty."""
     rows = docs.drop(out)
-    schema = rows.schema.add(out, "double")
+    schema = StructType([*rows.schema.fields, StructField(out, DoubleType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, 1 << 20):

@@ -8,7 +8,7 @@ import pyarrow as pa
 from wardline.llm.bpe import SPACE
 from wardline.llm.texts import flat
 
-_ODD = 0x9E3779B97F4A7C15
+ODD = 0x9E3779B97F4A7C15
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -19,7 +19,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 #: A random number for each byte; A-Z share those of a-z.
-_SIGN = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
+_SIGN = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ODD))
 _SIGN[65:91] = _SIGN[97:123]
 
 
@@ -34,8 +34,8 @@ def stretch_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     """A hash of values[start:stop] for each pair, the same wherever the stretch lies."""
     n = len(values) + 1
     total = np.zeros(n, np.uint64)
-    np.cumsum(values * powers(_ODD, n)[:-1], out=total[1:])
-    return mix((total[stops] - total[starts]) * powers(pow(_ODD, -1, 1 << 64), n)[starts])
+    np.cumsum(values * powers(ODD, n)[:-1], out=total[1:])
+    return mix((total[stops] - total[starts]) * powers(pow(ODD, -1, 1 << 64), n)[starts])
 
 
 def shingle_sets(column: pa.Array, words: int = 5) -> list[np.ndarray]:
@@ -58,7 +58,7 @@ def shingle_sets(column: pa.Array, words: int = 5) -> list[np.ndarray]:
     ends = np.searchsorted(starts, offsets)
     run = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):
-        run = run * np.uint64(_ODD) + hashes[k:k + len(run)]
+        run = run * np.uint64(ODD) + hashes[k:k + len(run)]
     run = mix(run)
     out = []
     for a, b in zip(ends[:-1], ends[1:]):
