@@ -5,38 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.session import scratch_root
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its component.
-
-    Iterative minimum-label propagation with pointer jumping: each round a
-    node takes the smallest label among itself and its neighbours, then the
-    label of that label. Every round is a pair of joins and a grouped
-    minimum over the distinct edge list; rounds stop when no label changes (one
-    count per round). The label table is checkpointed to the shared scratch
-    folder every round so the plan stays short and survives lost executors.
-    Returns (node, label); raises if labels still change after
-    ``max_iterations`` rounds rather than return a partial answer.
+
+def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+    """(node, other, least): each edge seen from ``node``, with the least of node and its neighbours."""
+    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    return edges.join(least, "node").withColumn("least", F.least("node", "least"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node with the smallest node id of its component: (node, label).
+
+    Alternates two steps on the edge list until it stops changing. Large-star
+    links every larger neighbour of a node to the node's least neighbour;
+    small-star does so for the node and its smaller neighbours. Both keep
+    components whole, the number of edges never grows, and the number of rounds
+    grows with the square of the logarithm of the node count at most, also for long
+    chains. Edges with a missing end are ignored. Each round is checkpointed to
+    the shared scratch folder, so the plan stays short and survives lost executors.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = und.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for i in range(1, max_iterations + 1):
-        neigh = (und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
-                 .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("m")))
-        step = (labels.join(neigh, "node", "left")
-                .select("node", F.least("label", F.coalesce("m", "label")).alias("label")))
-        hop = labels.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        jumped = (step.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_iterations} rounds")
+    scratch_root(edges.sparkSession)
+    a, b = F.col(src), F.col(dst)
+    now = (edges.where(a.isNotNull() & b.isNotNull())
+           .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct().checkpoint())
+    loops = now.where("node = other")
+    state = None
+    while True:
+        # an order-free digest of the edge list: equal lists end the loop
+        new_state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).collect()[0]
+        if new_state == state:
+            break
+        state = new_state
+        links = now.where("node <> other")
+        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        large = _with_least_neighbour(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        large = large.where("node <> other").distinct()
+        small = _with_least_neighbour(large)
+        now = (small.select(F.col("other").alias("node"), F.col("least").alias("other"))
+               .unionByName(small.select("node", F.col("least").alias("other")))
+               .where("node <> other").distinct().checkpoint())
+    labels = now.select("node", F.col("other").alias("label"))
+    roots = labels.select(F.col("label").alias("node"), "label")
+    return labels.unionByName(roots).unionByName(loops.select("node", F.col("other").alias("label"))).groupBy("node").agg(
+        F.min("label").alias("label"))
