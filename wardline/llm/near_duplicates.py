@@ -33,6 +33,7 @@ from wardline.session import scratch_root
 #: One in SAMPLE documents tells which shingles are frequent: those in one of COMMON_SHARE sampled documents.
 SAMPLE, COMMON_SHARE, COMMON_LEAST = 20, 1000, 4
 LEAF, BLOCK = 32, 4096
+BROADCAST_IDS = 1_000_000
 
 
 def _needed(a, b, percent: int):
@@ -193,7 +194,9 @@ def _frequent(docs: DataFrame, words: int) -> bytes:
 def _similar(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar."""
     pairs = pairs.distinct().checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    if ids.count() <= BROADCAST_IDS:  # few enough to go to the texts; else both sides are shuffled
+        ids = F.broadcast(ids)
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -208,7 +211,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> Dat
                 keep.append(len(np.intersect1d(x, y, assume_unique=True)) >= _needed(len(x), len(y), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    whole = docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, hashes binary")
+    whole = docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, hashes binary").checkpoint()
     both = (pairs.join(whole.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
             .join(whole.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b"))
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
