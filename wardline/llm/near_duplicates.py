@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.shingles import shingle_sets
@@ -42,8 +42,8 @@ def _needed(a, b, percent: int):
 
 
 def _bitmap(hashes: np.ndarray) -> bytes:
-    """A bit for each hash, in a power of two of at least twice as many bits."""
-    width = 1 << max(6, int(2 * len(hashes) - 1).bit_length())
+    """A bit for each hash, in a power of two of at least eight times as many bits, so few hashes share one."""
+    width = 1 << max(6, int(8 * len(hashes) - 1).bit_length())
     bits = np.zeros(width, bool)
     bits[(hashes & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -257,14 +257,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     buckets = (nodes.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("least"),
                                            F.sum(F.shiftright(F.xxhash64("doc_id"), 20)).alias("who"))
                .where("members > 1").groupBy("members", "least", "who").agg(F.min("bucket").alias("bucket")))
-    members = nodes.join(buckets.select("bucket", "members"), "bucket").select("bucket", "doc_id", "members").distinct()
-    members = members.join(sketch.select("doc_id", "n", "bits"), "doc_id").checkpoint()
-
-    links = _similar(_bucketed(members, percent), docs, percent, words)
+    members = nodes.join(buckets.select("bucket", "members"), "bucket").select("bucket", "doc_id", "n", "members").distinct().checkpoint()
+    bits = sketch.select("doc_id", "n", "bits")
+
+    # only sets of similar sizes can be similar; this drops most members before bitmaps are attached
+    hub = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
+    close = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
+    star = members.join(hub, "bucket").where(close).drop("hub")
+    links = _similar(_bucketed(star.join(bits, ["doc_id", "n"]), percent), docs, percent, words)
     label = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "label").checkpoint()
     members = members.join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    links = links.unionByName(_similar(_bucketed(members.join(mixed.select("bucket"), "bucket"), percent), docs, percent, words))
+    by_size = Window.partitionBy("bucket").orderBy("n")
+    close = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
+    rest = members.join(mixed.select("bucket"), "bucket").withColumn("close", close).where("close").drop("close")
+    links = links.unionByName(_similar(_bucketed(rest.join(bits, ["doc_id", "n"]), percent), docs, percent, words))
     label = connected_components(links, "a", "b")
 
     rows = sketch.select("doc_id", "n", "digest").join(groups, "digest", "left").join(label, "node", "left")
