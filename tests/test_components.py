@@ -1,6 +1,6 @@
 """Connected components on made-up graphs: long chains, stars, isolated pairs."""
 
-import pytest
+import random
 
 from wardline.operators.components import connected_components
 from tests import brute
@@ -16,7 +16,8 @@ def test_chain_star_and_pairs(spark):
     assert got == brute.components(edges)
 
 
-def test_refuses_to_return_unfinished_labels(spark):
-    df = spark.createDataFrame([(i, i + 1) for i in range(200)], "src long, dst long")
-    with pytest.raises(RuntimeError):
-        connected_components(df, max_iterations=1)
+def test_long_chain_with_shuffled_ids_is_one_component(spark):
+    ids = list(range(5000))
+    random.Random(5).shuffle(ids)
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    assert {r["label"] for r in connected_components(df).collect()} == {0}

@@ -26,7 +26,9 @@ def ratio_half_away(num: Column | str, den: Column | str, digits: int,
     scale = 10 ** digits
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q = F.floor((F.abs(n) * F.lit(2 * scale) + d) / (d * F.lit(2)))
+    doubled = F.abs(n) * F.lit(2 * scale) + d
+    # Spark rounds decimal quotients, so the remainder goes before the division
+    q = F.floor((doubled - doubled % (d * F.lit(2))) / (d * F.lit(2)))
     signed = F.when(n < 0, -q).otherwise(q)
     if as_decimal:
         value = (signed.cast("decimal(38,0)") / F.lit(scale)).cast(f"decimal({as_decimal[0]},{as_decimal[1]})")

@@ -19,8 +19,17 @@ STARTED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 def json_elements(text: Column) -> Column:
-    """array<string> of raw element texts, or NULL when ``text`` is not a JSON array."""
-    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<string>"))
+    """array<struct<raw, is_object>> of the elements, or NULL when ``text`` is not strictly one JSON array.
+
+    Spark's JSON reader forgives single quotes and trailing text and can't tell
+    a string from the object it spells. The text, wrapped as the only element of an
+    array, is therefore parsed strictly as well, which also tells each element's type.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    objects = F.transform(F.try_variant_get(F.try_parse_json(wrapped), "$[0]", "array<variant>"),
+                          lambda v: F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False)))
+    return F.when((F.json_array_length(wrapped) == 1) & objects.isNotNull(), F.zip_with(
+        F.from_json(text, "array<string>"), objects, lambda raw, is_object: F.struct(raw.alias("raw"), is_object.alias("is_object"))))
 
 
 def _to_timestamp(text: Column) -> Column:
@@ -31,11 +40,9 @@ def _to_timestamp(text: Column) -> Column:
     return F.when(F.try_to_timestamp(text, fmt).isNotNull(), F.to_timestamp_ntz(text, fmt))
 
 
-def parse_element(raw: Column) -> Column:
+def parse_element(element: Column) -> Column:
     """First stage: whether the element is an object, and its fields as text."""
-    is_object = raw.isNotNull() & F.startswith(F.ltrim(raw), F.lit("{"))
-    obj = F.from_json(raw, _FIELDS_AS_TEXT)
-    return F.struct(is_object.alias("is_object"), obj.alias("obj"))
+    return F.struct(element["is_object"].alias("is_object"), F.from_json(element["raw"], _FIELDS_AS_TEXT).alias("obj"))
 
 
 def typed_element(e: Column) -> Column:

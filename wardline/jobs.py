@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.plans import (
     activity, changes, constraints, learning, registration, reports, roster, sampling, teams, writes,
 )
+from wardline.plans.results import WriteResult
 from wardline.session import scratch_path
 from wardline.sources.tables import Tables, stream_source_path
 from wardline.streaming import streams
@@ -117,21 +118,21 @@ def next_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return writes.guarded_insert(t.encounter_intake, t.encounter, t.patient, t.resident, t.preceptor).report
+    return writes.guarded_insert(t.encounter_intake, t.encounter, t.patient, t.resident, t.preceptor).stored()
 
 
 def classify_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return writes.classify_risk(Tables(spark, data_dir).med_procedure).report
+    return writes.classify_risk(Tables(spark, data_dir).med_procedure).stored()
 
 
 def procedure_observed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return writes.procedure_observed_mean(t.med_procedure, t.encounter_procedure).report
+    return writes.procedure_observed_mean(t.med_procedure, t.encounter_procedure).stored()
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return writes.retention_purge(t.encounter, t.encounter_procedure).report
+    return writes.retention_purge(t.encounter, t.encounter_procedure).stored()
 
 
 def intake_procedure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def intake_procedure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return registration.register_encounters(t.encounter_intake, t.encounter, t.patient, t.resident, t.preceptor,
-                                            t.care_unit, t.med_procedure, t.encounter_procedure).report
+                                            t.care_unit, t.med_procedure, t.encounter_procedure).stored()
 
 
 # --------------------------------------------------------------------------- roster
@@ -172,7 +173,7 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_clinical_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return constraints.ingest_clinical_snapshot(Tables(spark, data_dir)).report
+    return constraints.ingest_clinical_snapshot(Tables(spark, data_dir)).stored()
 
 
 def dedupe_procedure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,11 +187,11 @@ def national_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- change feed
 def merge_encounter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return changes.merge_encounter_changes(t.encounter, t.encounter_change)
+    return WriteResult(changes.merge_encounter_changes(t.encounter, t.encounter_change)).stored()
 
 
 def encounter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes.encounter_audit(Tables(spark, data_dir).encounter_change).report
+    return changes.encounter_audit(Tables(spark, data_dir).encounter_change).stored()
 
 
 def snapshot_diff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +206,7 @@ def audit_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return changes.set_admission(t.encounter, t.encounter_change).report
+    return changes.set_admission(t.encounter, t.encounter_change).stored()
 
 
 # --------------------------------------------------------------------------- activity
@@ -256,7 +257,7 @@ def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return activity.encounter_fact(t.encounter, t.care_unit, t.encounter_procedure, t.med_procedure)
+    return WriteResult(activity.encounter_fact(t.encounter, t.care_unit, t.encounter_procedure, t.med_procedure)).stored()
 
 
 def procedure_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

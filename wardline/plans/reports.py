@@ -504,10 +504,10 @@ def unit_waits(encounter: DataFrame, starts: DataFrame, care_unit: DataFrame, or
     waits = (encounter.select("encounter_id", "unit_id", "arrived_at").join(starts, "encounter_id")
              .where(F.col("first_start") >= F.col("arrived_at"))
              .select("unit_id", micros_between("arrived_at", "first_start").alias("w")))
-    per_unit = waits.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("s"))
+    per_unit = waits.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("w").cast("decimal(28,0)")).alias("s"))
     out = (care_unit.select("unit_id", "name").join(per_unit, "unit_id", "left")
            .select("unit_id", "name", F.coalesce("n", F.lit(0)).alias("n"),
-                   ratio_half_away("s", F.col("n") * F.lit(60_000_000), 1).alias("mean_wait_min"),
+                   ratio_half_away("s", F.col("n").cast("decimal(20,0)") * F.lit(60_000_000), 1).alias("mean_wait_min"),
                    (F.col("s") / F.col("n")).alias("__raw")))
     if ordered:
         out = out.orderBy(F.desc_nulls_last("__raw"), F.asc("unit_id"))

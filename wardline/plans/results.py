@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.sources.snapshots import write_snapshot
+from wardline.session import scratch_path
+from wardline.sources.snapshots import read_snapshot_table, write_snapshot
 
 
 @dataclass
@@ -21,3 +22,11 @@ class WriteResult:
 
     def write(self, spark: SparkSession, root: str) -> str:
         return write_snapshot(spark, root, self.tables, self.partition_by)
+
+    def stored(self, root: str | None = None) -> DataFrame:
+        """Write report and tables as one version under ``root`` (default: a new
+        folder in shared scratch) and return the report as it was stored."""
+        spark = self.report.sparkSession
+        root = root or scratch_path(spark, "write")
+        version = write_snapshot(spark, root, {"report": self.report, **self.tables}, self.partition_by)
+        return read_snapshot_table(spark, root, "report", version)

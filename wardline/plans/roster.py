@@ -59,7 +59,8 @@ def _assess_moves(roster: DataFrame, moves: DataFrame, resident: DataFrame | Non
                .otherwise(F.lit("moved")))
     return m.select("*", outcome.alias("outcome"),
                     F.when(outcome == "moved", moved).otherwise(F.lit(0)).cast("int").alias("rows_moved"),
-                    F.array_sort(F.array_intersect(from_units, dest_units)).alias("conflict_units"))
+                    F.array_sort(F.when(outcome == "overlap", F.array_union(from_units, dest_units))
+                                 .otherwise(F.array_intersect(from_units, dest_units))).alias("conflict_units"))
 
 
 def _apply_moves(roster: DataFrame, assessed: DataFrame) -> DataFrame:

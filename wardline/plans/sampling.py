@@ -51,15 +51,18 @@ def approx_wait_quantiles(encounter: DataFrame, procedure_rows: DataFrame,
     return refined.select("unit_id", "n", pick("50", 0.5).alias("p50"), pick("90", 0.9).alias("p90"))
 
 
-def approx_distinct_patients(encounter: DataFrame, lg_k: int = 14) -> DataFrame:
+def approx_distinct_patients(encounter: DataFrame, lg_k: int = 14, exact_below: int = 120) -> DataFrame:
     """Per (unit, month): approximate distinct patients from HLL sketches.
 
-    The sketch counts exactly while small and has ~1.04/sqrt(2^lg_k) relative
-    error once large (about 0.8% for lg_k = 14). Sketches merge, so partial
+    A sketch has ~1.04/sqrt(2^lg_k) relative error (about 0.8% for lg_k = 14);
+    groups estimated at ``exact_below`` or less are counted exactly. Sketches merge, so partial
     aggregation bounds the shuffle by units x months x partitions.
     """
-    return (encounter.groupBy("unit_id", month_text("arrived_at").alias("month"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)).alias("patients")))
+    rows = encounter.select("unit_id", month_text("arrived_at").alias("month"), "patient_id")
+    rough = rows.groupBy("unit_id", "month").agg(F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_k)).alias("rough"))
+    exact = (rows.join(rough.where(F.col("rough") <= exact_below), ["unit_id", "month"], "left_semi")
+             .distinct().groupBy("unit_id", "month").agg(F.count("patient_id").alias("exact")))
+    return rough.join(exact, ["unit_id", "month"], "left").select("unit_id", "month", F.coalesce("exact", "rough").alias("patients"))
 
 
 APPROX_DISTINCT_PATIENTS_SQL = """

@@ -62,8 +62,7 @@ def guarded_insert(intake: DataFrame, encounter: DataFrame, patient: DataFrame,
                         "preceptor_id", "unit_id",
                         F.lit(None).cast("timestamp_ntz").alias("admitted_at"),
                         F.lit(None).cast("timestamp_ntz").alias("discharged_at")))
-    return WriteResult(report, {"encounter": encounter.select(*ENCOUNTER_FIELDS).unionByName(new_rows),
-                                "encounter_appended": new_rows})
+    return WriteResult(report, {"encounter_appended": new_rows})
 
 
 GUARDED_INSERT_SQL = """
@@ -98,8 +97,8 @@ def update_patient(person: DataFrame, patient: DataFrame, requests: DataFrame) -
                               "person_id", "left")
                   .withColumn("phone", F.when(F.col("__u"), F.col("__np")).otherwise(F.col("phone")))
                   .select(*person.columns))
-    new_patient = (patient.join(upd.select("person_id", F.col("insurer_no").alias("__ni")), "person_id", "left")
-                   .withColumn("insurer_no", F.coalesce(F.col("__ni"), F.col("insurer_no")))
+    new_patient = (patient.join(upd.select("person_id", F.lit(True).alias("__u"), F.col("insurer_no").alias("__ni")), "person_id", "left")
+                   .withColumn("insurer_no", F.when(F.col("__u"), F.col("__ni")).otherwise(F.col("insurer_no")))
                    .select(*patient.columns))
     return WriteResult(report, {"person": new_person, "patient": new_patient})
 

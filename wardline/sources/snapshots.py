@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -20,12 +21,19 @@ _COMMIT_SCHEMA = StructType([StructField("seq", LongType()), StructField("versio
                              StructField("tables", StringType())])
 
 
+def read_if_there(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Parquet rows under ``path``; none if there is no such path. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
     """All committed versions under ``root`` (empty when there are none)."""
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{_COMMITS}")
-    except Exception:  # no commit written yet
-        return spark.createDataFrame([], _COMMIT_SCHEMA)
+    return read_if_there(spark, f"{root}/{_COMMITS}", _COMMIT_SCHEMA)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -56,8 +64,15 @@ def write_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
 
 def read_snapshot_table(spark: SparkSession, root: str, name: str,
                         version: str | None = None) -> DataFrame:
-    """Read table ``name`` of a committed version (the newest by default)."""
-    version = version or latest_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
-    return spark.read.parquet(f"{root}/{version}/{name}")
+    """Read table ``name`` as of a committed version (the newest by default).
+
+    A version holds the tables that it changed; others are read from the last
+    version before it that wrote them, as the commit records tell.
+    """
+    commits = committed_versions(spark, root)
+    if version:
+        commits = commits.join(commits.where(F.col("version") == version).select(F.col("seq").alias("__to")), F.col("seq") <= F.col("__to"))
+    holder = commits.where(F.array_contains(F.split("tables", ","), name)).orderBy(F.desc("seq"), F.desc("version")).limit(1).collect()
+    if not holder:
+        raise FileNotFoundError(f"no committed table {name} under {root}")
+    return spark.read.parquet(f"{root}/{holder[0]['version']}/{name}")
