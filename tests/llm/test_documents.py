@@ -161,3 +161,13 @@ def test_empty_tables(spark, empty):
     assert sharding.balanced_shards(empty, exact_dedup._whole("text")).count() == 0
     assert packing.pack_documents(empty, packing.read_tokenizer()).count() == 0
     assert personal_data.find_personal_data(empty).count() == 0
+
+
+def test_personal_data_report(spark, scratch):
+    # made-up address and number
+    text = "é a.b@c.example +1 (555) 010-0199"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    got = {r["doc_id"]: r for r in personal_data.document_personal_data(spark, scratch).collect()}
+    assert got[1]["spans"] == "email:2:15,phone:16:33" and tuple(got[1])[1:5] == (1, 0, 0, 1)
+    assert got[1]["base_sha256"] == hashlib.sha256(got[1]["spans"].encode()).hexdigest()
+    assert got[2]["spans"] == "" and got[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
