@@ -253,11 +253,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     sketch = _sketch(docs, _frequent(docs, words), percent, words).checkpoint()
     groups = sketch.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = (sketch.where("n > 0 AND doc_id IS NOT NULL").join(groups, "digest").where("doc_id = node")
-             .select("doc_id", F.explode("first").alias("bucket")).repartition("bucket"))  # one shuffle serves both uses below
-    buckets = (nodes.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("doc_id").alias("least"),
-                                           F.sum(F.shiftright(F.xxhash64("doc_id"), 20)).alias("who"))
-               .where("members > 1").groupBy("members", "least", "who").agg(F.min("bucket").alias("bucket")))
-    members = nodes.join(buckets.select("bucket", "members"), "bucket").select("bucket", "doc_id", "members").distinct()
+             .select("doc_id", F.explode("first").alias("bucket")))
+    # a window keeps the members and describes the whole bucket in one shuffle
+    whole = Window.partitionBy("bucket")
+    who = [F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(k)), 20)).over(whole).alias(f"who{k}") for k in (0, 1)]
+    shared = nodes.select("bucket", "doc_id", F.count(F.lit(1)).over(whole).alias("members"), *who).where("members > 1").checkpoint()
+    kept = shared.groupBy("members", "who0", "who1").agg(F.min("bucket").alias("bucket")).select("bucket")
+    members = shared.join(kept, "bucket").select("bucket", "doc_id", "members").distinct()
     members = members.join(sketch.select("doc_id", "n").distinct(), "doc_id").checkpoint()
     bits = sketch.select("doc_id", "n", "bits")
 
