@@ -153,7 +153,7 @@ def by_key(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple
 
 
 def _sketch(docs: DataFrame, frequent: bytes, percent: int, words: int) -> DataFrame:
-    """(doc_id, n, digest, bits, first): set size, identity, bitmap and first shingles of each text."""
+    """(doc_id, n, digest, first): set size, identity and first shingles of each text."""
     common = np.frombuffer(frequent, np.uint64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,12 +164,12 @@ def _sketch(docs: DataFrame, frequent: bytes, percent: int, words: int) -> DataF
                 late = common[np.minimum(at, len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
                 n = len(s)
                 first = np.concatenate([s[~late], s[late]])[:n - -(-percent * n // 100) + 1] if n else s
-                rows.append((n, xxhash.xxh3_128_digest(s.tobytes()), _bitmap(s), first.view(np.int64)))
+                rows.append((n, xxhash.xxh3_128_digest(s.tobytes()), first.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(
-                zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))))],
-                names=["doc_id", "n", "digest", "bits", "first"])
+                zip(*rows), (pa.int64(), pa.binary(), pa.list_(pa.int64()))))],
+                names=["doc_id", "n", "digest", "first"])
 
-    return docs.mapInArrow(run, "doc_id long, n long, digest binary, bits binary, first array<long>")
+    return docs.mapInArrow(run, "doc_id long, n long, digest binary, first array<long>")
 
 
 def _frequent(docs: DataFrame, words: int) -> bytes:
@@ -191,12 +191,28 @@ def _frequent(docs: DataFrame, words: int) -> bytes:
     return np.sort(np.array([r["hash"] for r in counts.select("hash").collect()], np.int64).view(np.uint64)).tobytes()
 
 
+def _wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with the given ids. Few ids go to the texts; with more, both sides are shuffled."""
+    ids = ids.distinct().checkpoint()
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
+def _with_bitmaps(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Add each member's bitmap, made only for the texts that are still in question."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            sets = shingle_sets(part.column("text"), words)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                                              pa.array([_bitmap(s) for s in sets], pa.binary())], names=["doc_id", "n", "bits"])
+
+    bits = _wanted(docs, members.select("doc_id")).mapInArrow(run, "doc_id long, n long, bits binary")
+    return members.join(bits, ["doc_id", "n"])
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar."""
     pairs = pairs.distinct().checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    if ids.count() <= BROADCAST_IDS:  # few enough to go to the texts; else both sides are shuffled
-        ids = F.broadcast(ids)
+    wanted = _wanted(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -211,7 +227,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> Dat
                 keep.append(len(np.intersect1d(x, y, assume_unique=True)) >= _needed(len(x), len(y), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    whole = docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, hashes binary").checkpoint()
+    whole = wanted.mapInArrow(sets, "doc_id long, hashes binary").checkpoint()
     both = (pairs.join(whole.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
             .join(whole.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b"))
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
@@ -261,20 +277,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     kept = shared.groupBy("members", "who0", "who1").agg(F.min("bucket").alias("bucket")).select("bucket")
     members = shared.join(kept, "bucket").select("bucket", "doc_id", "members").distinct()
     members = members.join(sketch.select("doc_id", "n").distinct(), "doc_id").checkpoint()
-    bits = sketch.select("doc_id", "n", "bits")
 
     # only sets of similar sizes can be similar; this drops most members before bitmaps are attached
     hub = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
     close = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
     star = members.join(hub, "bucket").where(close).drop("hub")
-    links = _similar(_bucketed(star.join(bits, ["doc_id", "n"]), percent), docs, percent, words)
+    links = _similar(_bucketed(_with_bitmaps(star, docs, words), percent), docs, percent, words)
     label = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "label").checkpoint()
     members = members.join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     by_size = Window.partitionBy("bucket").orderBy("n")
     close = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
     rest = members.join(mixed.select("bucket"), "bucket").withColumn("close", close).where("close").drop("close")
-    links = links.unionByName(_similar(_bucketed(rest.join(bits, ["doc_id", "n"]), percent), docs, percent, words))
+    links = links.unionByName(_similar(_bucketed(_with_bitmaps(rest, docs, words), percent), docs, percent, words))
     label = connected_components(links, "a", "b")
 
     rows = sketch.select("doc_id", "n", "digest").join(groups, "digest", "left").join(label, "node", "left")
