@@ -42,8 +42,12 @@ def _needed(a, b, percent: int):
 
 
 def _bitmap(hashes: np.ndarray) -> bytes:
-    """A bit for each hash, in a power of two of at least eight times as many bits, so few hashes share one."""
-    width = 1 << max(6, int(8 * len(hashes) - 1).bit_length())
+    """A bit for each hash, in a power of two of at least twice as many bits.
+
+    That is enough to tell texts apart that share less than two thirds. Wider
+    bitmaps rule out a few more pairs, but each member of a bucket carries its own.
+    """
+    width = 1 << max(6, int(2 * len(hashes) - 1).bit_length())
     bits = np.zeros(width, bool)
     bits[(hashes & np.uint64(width - 1)).astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").tobytes()
@@ -191,10 +195,14 @@ def _frequent(docs: DataFrame, words: int) -> bytes:
     return np.sort(np.array([r["hash"] for r in counts.select("hash").collect()], np.int64).view(np.uint64)).tobytes()
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """Checkpointed ids, marked for broadcast if they are few; with more, a join shuffles both sides."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with the given ids. Few ids go to the texts; with more, both sides are shuffled."""
-    ids = ids.distinct().checkpoint()
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    """The documents with the given ids."""
+    return docs.join(_small(ids.distinct().checkpoint()), "doc_id", "left_semi")
 
 
 def _with_bitmaps(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
@@ -267,8 +275,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     scratch_root(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     sketch = _sketch(docs, _frequent(docs, words), percent, words).checkpoint()
-    groups = sketch.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    nodes = (sketch.where("n > 0 AND doc_id IS NOT NULL").join(groups, "digest").where("doc_id = node")
+    filled = sketch.where("n > 0")
+    groups = filled.groupBy("digest").agg(F.min("doc_id").alias("node"))
+    # first shingles are most of a sketch: taking copies out by id leaves them where they are if the copies are few
+    copies = filled.select("doc_id", "digest").join(groups, "digest").where("doc_id <> node").select("doc_id", "digest").distinct().checkpoint()
+    nodes = (filled.where("doc_id IS NOT NULL").join(_small(copies), ["doc_id", "digest"], "left_anti")
              .select("doc_id", F.explode("first").alias("bucket")))
     # a window keeps the members and describes the whole bucket in one shuffle
     whole = Window.partitionBy("bucket")
