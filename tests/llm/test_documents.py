@@ -58,6 +58,14 @@ def test_near_duplicate_groups(docs, rows):
     assert near_duplicates.drop_near_duplicates(docs).count() == len(set(group.values()))
 
 
+def test_repeated_ids_link_through_each_of_their_texts(spark):
+    rng = random.Random(9)
+    long, short, other = _prose(rng, 110), _prose(rng, 80), _prose(rng, 90)
+    rows = [(5, long), (5, long[:len(long) * 7 // 10]), (5, short), (7, long + " end"), (8, short + " end"), (9, other)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(5, 5), (5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+
+
 @pytest.mark.parametrize("bucket_rows", [20_000, 2])
 def test_repeated_strings(docs, rows, bucket_rows):
     data = {i: (t or "").encode() for i, t, *_ in rows}

@@ -10,9 +10,9 @@ the OR-combined bitmaps and the size range of the sets below them, and a walk
 over pairs of nodes drops a pair when even the largest overlap that its bitmaps
 allow is too small. Bitmaps only rule out; what is left is compared in full.
 
-A first walk compares each bucket's members with one of them, which joins most of
-a large group at the cost of one comparison for each member. The second walk only
-looks at pairs that aren't known to be in one group yet.
+A first walk compares each bucket's members with one of them, its hub, which joins
+most of a large group at the cost of one comparison for each member. The second
+walk looks at the other members, and only at pairs not known to be in one group yet.
 """
 
 from __future__ import annotations
@@ -99,12 +99,12 @@ def _walk(p: Tree, q: Tree, sizes: np.ndarray, bits: np.ndarray, percent: int) -
 def bucket_pairs(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], labels: np.ndarray | None, percent: int) -> set:
     """Pairs of ids (smaller first) that may be similar, in one bucket.
 
-    Without labels only pairs with the smallest id are looked at, with labels only
-    those of different labels. Sets are compared at the bitmap width of the
+    Without labels only pairs with the smallest id (all its rows) are looked at, with
+    labels only those of different labels. Sets are compared at the bitmap width of the
     smaller one; sets more than one width apart differ too much in size.
     """
     widths, found = np.array([len(b) for b in bitmaps]), set()
-    first = int(np.argmin(ids))
+    first = ids == ids.min()
     for width in np.unique(widths):
         near = np.flatnonzero((widths == width) | (widths == 2 * width))
         if len(near) < 2:
@@ -115,9 +115,8 @@ def bucket_pairs(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], label
             bits[i] = own if len(own) == width else own[:width] | own[width:]
         small, large = near[widths[near] == width], near[widths[near] > width]
         if labels is None:
-            sides = [(np.array([first]), small), (np.array([first]), large)] if first in small else [
-                (small, np.array([first]))] if first in large else []
-            pairs = [_leaf_pairs(a, b, sizes, bits, percent) for a, b in sides if len(b)]
+            pairs = [_leaf_pairs(np.array([hub]), near, sizes, bits, percent) for hub in small[first[small]]]
+            pairs += [_leaf_pairs(small, np.array([hub]), sizes, bits, percent) for hub in large[first[large]] if len(small)]
         else:
             trees = [Tree(rows[np.lexsort((sizes[rows], labels[rows]))], sizes, bits, labels) for rows in (small, large) if len(rows)]
             pairs = [x for t in trees for x in _walk(trees[0], t, sizes, bits, percent)] if len(small) else []
@@ -287,14 +286,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     shared = nodes.select("bucket", "doc_id", F.count(F.lit(1)).over(whole).alias("members"), *who).where("members > 1").checkpoint()
     kept = shared.groupBy("members", "who0", "who1").agg(F.min("bucket").alias("bucket")).select("bucket")
     members = shared.join(kept, "bucket").select("bucket", "doc_id", "members").distinct()
-    members = members.join(sketch.select("doc_id", "n").distinct(), "doc_id").checkpoint()
-
-    # only sets of similar sizes can be similar; this drops most members before bitmaps are attached
-    hub = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n")).alias("hub"))
-    close = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
-    star = members.join(hub, "bucket").where(close).drop("hub")
+    members = members.join(sketch.select("doc_id", "n").distinct(), "doc_id")
+    # the hub is the smallest id of a bucket; low and high are the sizes of its sets, which differ only if the id repeats
+    low, high = F.min(F.struct("doc_id", "n")).over(whole), F.min(F.struct("doc_id", (-F.col("n")).alias("n"))).over(whole)
+    members = members.select("*", low["doc_id"].alias("hub"), low["n"].alias("low"), (-high["n"]).alias("high")).checkpoint()
+
+    # only sets of similar sizes can be similar; a member meets its hub once, however many buckets they share
+    close = (F.col("n") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("n") * percent)
+    star = members.where(close).select(F.col("hub").alias("bucket"), "doc_id", "n").distinct()
     links = _similar(_bucketed(_with_bitmaps(star, docs, words), percent), docs, percent, words)
     label = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "label").checkpoint()
+    # hubs have met all members of their buckets, so only the others are left to compare
+    members = members.where("doc_id <> hub").select("bucket", "doc_id", "members", "n")
     members = members.join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     by_size = Window.partitionBy("bucket").orderBy("n")
