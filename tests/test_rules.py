@@ -28,12 +28,12 @@ def _move(rows, resident, src, dst):
     moved = [r for r in mine if (r["weekday"], r["shift"]) == src]
     from_units = {r["unit_id"] for r in moved}
     dest_units = {r["unit_id"] for r in mine if (r["weekday"], r["shift"]) == dst}
+    if not moved:
+        return "nothing_to_move", 0, rows
     if from_units & dest_units:
         return "conflict", 0, rows
     if len(from_units | dest_units) > 1:
         return "overlap", 0, rows
-    if not moved:
-        return "nothing_to_move", 0, rows
     ids = {r["roster_id"] for r in moved}
     new = [dict(r, weekday=dst[0], shift=dst[1]) if r["roster_id"] in ids else r for r in rows]
     return "moved", len(moved), new

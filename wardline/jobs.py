@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import (
-    activity, changes, constraints, learning, registration, reports, roster, sampling, teams, writes,
+    activity, changes, constraints, history, learning, lists, persons, registration, reports, roster, roster_requests,
+    sampling, teams, writes,
 )
 from wardline.plans.results import WriteResult
 from wardline.session import scratch_path
@@ -352,3 +353,27 @@ def stream_register_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ck = _stream_run(spark, "stream_register_encounters")
     streams.run_register_encounters(spark, stream_source_path(data_dir, "encounter_intake"), sink, ck, t)
     return streams.read_register_encounters(spark, sink)
+
+
+def encounter_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return history.encounter_history(t.encounter, t.encounter_change)
+
+
+def preceptor_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.preceptor_peak_load(Tables(spark, data_dir).encounter)
+
+
+def display_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lists.display_lists(Tables(spark, data_dir)).stored()
+
+
+def unify_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return persons.unify_person_records(t.person, t.patient, t.professional, t.preceptor, t.resident, t.encounter,
+                                        t.roster).stored()
+
+
+def apply_roster_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return roster_requests.apply_roster_requests(t.roster, t.roster_request, t.care_unit, t.resident, t.preceptor).stored()

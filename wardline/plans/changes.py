@@ -26,6 +26,11 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
+def stateful_changes(changes: DataFrame) -> DataFrame:
+    """Changes that say what becomes of the encounter: deletions and those with an after image."""
+    return changes.where((F.col("op") == "DELETE") | F.col("after").isNotNull())
+
+
 def image_json(image: Column) -> Column:
     """JSON object of an encounter image with all nine keys; NULL image -> NULL.
 
@@ -59,14 +64,15 @@ def _image(df: DataFrame, prefix: str = "") -> Column:
 
 def merge_encounter_changes(encounter: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert the change feed into the snapshot: the greatest change_id per
-    encounter decides; DELETE removes, INSERT/UPDATE give the after image.
+    encounter decides; DELETE removes, INSERT/UPDATE give the after image. An
+    INSERT or UPDATE without an after image holds no state and is ignored.
 
     The latest change per encounter is a ``max_by`` aggregate (partial
     aggregation, no sort per key); the snapshot meets it in one full outer join
     on ``encounter_id``. Running it again on its own output with the same feed
     yields the same table.
     """
-    latest = (distinct_changes(changes).groupBy(F.col("encounter_id").alias("__eid"))
+    latest = (stateful_changes(changes).groupBy(F.col("encounter_id").alias("__eid"))
               .agg(F.max_by(F.struct("op", "after"), "change_id").alias("__l")))
     joined = encounter.join(latest, encounter.encounter_id == latest.__eid, "full_outer")
     changed = F.col("__l").isNotNull()
@@ -155,7 +161,7 @@ def set_admission(encounter: DataFrame, changes: DataFrame, actor: str = "set_ad
     encounter (audit ids are 64-bit hashes of the operation name and the
     deciding change id, stable across re-runs and apart from feed audit ids).
     """
-    updates = distinct_changes(changes).where(F.col("op") == "UPDATE")
+    updates = changes.where(F.col("op") == "UPDATE")
     latest = (updates.groupBy(F.col("encounter_id").alias("__eid"))
               .agg(F.max_by(F.struct(F.col("change_id"), F.col("after.admitted_at").alias("a"),
                                      F.col("after.discharged_at").alias("d")), "change_id").alias("__u")))
@@ -176,7 +182,7 @@ def set_admission(encounter: DataFrame, changes: DataFrame, actor: str = "set_ad
 
 
 MERGE_ENCOUNTER_CHANGES_SQL = """
-WITH ch AS (SELECT DISTINCT ON (change_id) * FROM encounter_change),
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM encounter_change WHERE op = 'DELETE' OR after IS NOT NULL),
 latest AS (SELECT encounter_id, {'op': op, 'after': after} AS l FROM (
              SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY change_id DESC) AS rn FROM ch)
            WHERE rn = 1)

@@ -25,7 +25,7 @@ def _assess_moves(roster: DataFrame, moves: DataFrame, resident: DataFrame | Non
     to_weekday, to_shift) assessed against ``roster``; slot text is exact.
 
     Checks in order: unknown_resident (when ``resident`` is given),
-    bad_weekday, bad_shift, same_slot, conflict, overlap, nothing_to_move;
+    bad_weekday, bad_shift, same_slot, nothing_to_move, conflict, overlap;
     otherwise moved.
     """
     if resident is not None:
@@ -53,9 +53,9 @@ def _assess_moves(roster: DataFrame, moves: DataFrame, resident: DataFrame | Non
                .when(bad_day, F.lit("bad_weekday"))
                .when(bad_shift, F.lit("bad_shift"))
                .when(same, F.lit("same_slot"))
+               .when(moved == 0, F.lit("nothing_to_move"))
                .when(conflict, F.lit("conflict"))
                .when(overlap, F.lit("overlap"))
-               .when(moved == 0, F.lit("nothing_to_move"))
                .otherwise(F.lit("moved")))
     return m.select("*", outcome.alias("outcome"),
                     F.when(outcome == "moved", moved).otherwise(F.lit(0)).cast("int").alias("rows_moved"),
@@ -93,9 +93,9 @@ def reassign_roster(roster: DataFrame, resident: DataFrame, moves: DataFrame,
     ``moves``: one request per resident (resident_id, from_weekday,
     from_shift, to_weekday, to_shift), all assessed against the given roster.
     Outcome, first that applies: unknown_resident, bad_weekday, bad_shift,
-    same_slot (request validation), conflict (the resident already holds the
-    destination slot in a unit being moved), overlap (after the move the
-    destination slot spans more than one unit), nothing_to_move, moved.
+    same_slot (request validation), nothing_to_move, conflict (the resident
+    already holds the destination slot in a unit being moved), overlap (after the
+    move the destination slot spans more than one unit), moved.
     Returns the roster with weekday and shift changed for moved rows only (the
     version is not raised) and the refusals with the conflicting unit names.
     """

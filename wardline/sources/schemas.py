@@ -64,6 +64,11 @@ SCHEMAS: dict[str, StructType] = {
         ("change_id", LongType()), ("changed_at", TimestampNTZType()),
         ("op", StringType()), ("actor", StringType()), ("encounter_id", LongType()),
         ("before", ENCOUNTER_STRUCT), ("after", ENCOUNTER_STRUCT)),
+    "roster_request": _struct(
+        ("request_id", LongType()), ("requested_at", TimestampNTZType()), ("op", StringType()),
+        ("roster_id", LongType()), ("expected_version", IntegerType()), ("weekday", StringType()),
+        ("shift", StringType()), ("unit_id", LongType()), ("resident_id", LongType()),
+        ("preceptor_id", LongType())),
 }
 
 # Columns of every procedure row, the natural identity of a row that has no key.

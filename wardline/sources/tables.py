@@ -114,3 +114,7 @@ class Tables:
     @cached_property
     def encounter_change(self) -> DataFrame:
         return self._read("encounter_change")
+
+    @cached_property
+    def roster_request(self) -> DataFrame:
+        return self._read("roster_request")
