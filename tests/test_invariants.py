@@ -48,9 +48,7 @@ def test_audit_replay_rebuilds_merged_snapshot(spark, request, which):
     for a in sorted(audit.collect(), key=lambda r: r["audit_id"]):
         if a["op"] == "DELETE":
             state.pop(a["encounter_id"], None)
-        elif a["after_json"] is None:  # an insert or update without an image leaves only the key
-            state[a["encounter_id"]] = {f: None for f in ENCOUNTER_FIELDS}
-        else:
+        elif a["after_json"] is not None:  # an insert or update without an image holds no state
             img = json.loads(a["after_json"])
             for k in ("arrived_at", "admitted_at", "discharged_at"):
                 img[k] = None if img[k] is None else dt.datetime.fromisoformat(img[k])
