@@ -162,6 +162,17 @@ def test_personal_data_is_checked_and_masked(spark):
     assert [r["text"] for r in personal_data.mask_personal_data(df).orderBy("doc_id").collect()] == [masked, None, ""]
 
 
+@pytest.mark.parametrize("text", [
+    # made-up account numbers with valid check digits, in brackets here
+    "[DE89370400440532013000] BIC COBADEFFXXX", "[DE89 3704 0044 0532 0130 00] BIC COBADEFFXXX", "IBAN [GB82 WEST 1234 5698 7654 32] 25 euros",
+    "[DE89370400440532013000] Bank", "[DE89370400440532013000] A", "[DE89 3704 0044 0532 0130 00] [GB82 WEST 1234 5698 7654 32] OK",
+    "NR12 [DE89370400440532013000] 7", "[NO93 8601 1117 947] 2026 10 12", "[MT84 MALT 0110 0001 2345 MTLC AST0 01S] EUR",
+    "DE88370400440532013000 BIC", "DE89370400440532013000BIC"])
+def test_accounts_end_before_the_words_that_follow(text):
+    plain = text.replace("[", "").replace("]", "")
+    assert personal_data.masked(plain) == re.sub(r"\[.*?\]", "[IBAN]", text)
+
+
 def test_empty_tables(spark, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
     assert repeats.without_repeats(empty).count() == 0

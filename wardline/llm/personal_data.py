@@ -45,7 +45,14 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# a look-ahead, as the next account may begin within what is proposed here
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])))")
+#: Characters of a bank account number by country code, without blanks.
+IBAN_LENGTHS = {code: length for length, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FO FK GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for code in codes.split()}
 
 
 def luhn(digits: str) -> bool:
@@ -75,6 +82,25 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, done
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers end with a word: where their country's length says or, for other codes, at the last end that fits.
+
+    What follows after a blank can look like more of the number.
+    """
+    done = 0
+    for found in _IBAN.finditer(text):
+        if found.start() < done:
+            continue
+        words, length = found[1].split(" "), IBAN_LENGTHS.get(found[1][:2])
+        while words:
+            account = "".join(words)
+            if len(account) >= 15 and length in (None, len(account)) and mod97(account):
+                done = found.start() + len(" ".join(words))
+                yield found.start(), done
+                break
+            words.pop()
+
+
 def spans(text: str | None, least: float = 0.7) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) in code points, end exclusive, by kind and start; none for null."""
     found: list[tuple[str, int, int]] = []
@@ -88,7 +114,7 @@ def spans(text: str | None, least: float = 0.7) -> list[tuple[str, int, int, flo
               if m.end() - m.start() >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and luhn(d))
     if "+" in text:
         found += (("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15)
-    found += (("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", "")))
+    found += (("iban", *x) for x in _accounts(text))
     scored = []
     for kind, start, end in found:
         known = KINDS[kind]
