@@ -66,6 +66,44 @@ def test_repeated_ids_link_through_each_of_their_texts(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(5, 5), (5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
 
 
+def test_large_buckets_are_dealt_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+
+    def dealt(rows, large):
+        pairs = {}
+        for r in near_duplicates._in_blocks(rows, large.checkpoint()).collect():
+            pairs.setdefault((r["bucket"], r["pair"]), set()).add(r["doc_id"])
+        return list(pairs.values())
+
+    # a hub and 2000 members: each member meets the hub, in a small block
+    star = spark.range(2001).selectExpr("0L AS bucket", "id AS doc_id")
+    met = dealt(star, spark.sql("SELECT 0L AS bucket, 2000L AS settled, 1 AS others"))
+    assert max(map(len, met)) < 150 and sum(map(len, met)) < 2100 and set().union(*(m for m in met if 0 in m)) == {*range(2001)}
+    # 1900 members of one label and 100 others: the others meet everyone, the copies stay few
+    mixed = spark.range(2000).selectExpr("7L AS bucket", "id AS doc_id", "IF(id < 100, id, 100L) AS label")
+    met = dealt(mixed, near_duplicates._largest_labels(mixed))
+    assert max(map(len, met)) < 250 and sum(map(len, met)) < 2000 * 2000 / 50 / 5
+    assert all(set().union(*(m for m in met if i in m)) == {*range(2000)} for i in range(100))
+
+
+def test_near_copies_of_one_text_form_a_group_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    rng = random.Random(6)
+    words = _prose(rng, 100).split()
+    rows = [(i, " ".join([*words[:90], *_prose(rng, i % 3 + 1).split()])) for i in range(60)]
+    # made-up chain: each text keeps most of the one before, and the last ones are far from the first
+    rows += [(100 + i, " ".join([*words[4 * i:], *(f"new{k}" for k in range(4 * i))])) for i in range(20)]
+    rows += [(200 + i, " ".join([*words[:30], *_prose(rng, 60).split()])) for i in range(30)]
+    sets, group = {i: _shingles(t) for i, t in rows}, {i: i for i, _ in rows}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = sorted((group[a], group[b]), reverse=True)
+                group = {i: new if g == old else g for i, g in group.items()}
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == group and len(set(group.values())) < 40
+
+
 @pytest.mark.parametrize("bucket_rows", [20_000, 2])
 def test_repeated_strings(docs, rows, bucket_rows):
     data = {i: (t or "").encode() for i, t, *_ in rows}

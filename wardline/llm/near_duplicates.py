@@ -240,13 +240,35 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> Dat
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
 
 
-def _bucketed(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of all buckets; a bucket of more than BLOCK members is walked in pairs of blocks."""
+def _in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Add ``pair``, a pair of blocks of a bucket: members that have to be compared meet in one.
+
+    ``large`` lists the buckets that take more than one block. Most of their members
+    are settled: they need not meet each other, only the others. Without labels those
+    are all but the hub, with labels those of the label ``top``.
+    """
+    rows = members.join(_small(large), "bucket", "left")
+    alike = F.col("label") == F.col("top") if "label" in members.columns else F.col("doc_id") != F.col("bucket")
+    alike = F.col("settled").isNotNull() & F.coalesce(alike, F.lit(False))
+    # blocks of others come first, then those of settled members
+    others, settled = (F.greatest(F.lit(1), F.ceil(F.coalesce(n, F.lit(1)) / BLOCK)).cast("long") for n in ("others", "settled"))
+    own = F.when(alike, others + F.pmod(F.xxhash64("doc_id"), settled)).otherwise(F.pmod(F.xxhash64("doc_id"), others))
+    meets = F.when(alike | F.col("settled").isNull(), others).otherwise(others + settled)
+    pair = F.transform(F.sequence(F.lit(0).cast("long"), meets - 1), lambda k: F.least(k, own) * F.lit(1 << 31) + F.greatest(k, own))
+    return rows.select(*members.columns, F.explode(pair).alias("pair"))
+
+
+def _largest_labels(members: DataFrame) -> DataFrame:
+    """(bucket, top, settled, others): each bucket's largest label, its members and how many have another."""
+    counts = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("top"), F.max("n").alias("settled"),
+                                        (F.sum("n") - F.max("n")).alias("others"))
+
+
+def _bucketed(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of all buckets; the ``large`` ones are walked in pairs of blocks."""
     labelled = "label" in members.columns
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int") if labelled else F.lit(1)
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    pair = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.least(k, own) * F.lit(1 << 20) + F.greatest(k, own))
-    rows = members.withColumn("pair", F.explode(pair)).drop("members").repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
+    rows = _in_blocks(members, large).repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in by_key(batches, ["bucket", "pair"]):
@@ -294,16 +316,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     # only sets of similar sizes can be similar; a member meets its hub once, however many buckets they share
     close = (F.col("n") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("n") * percent)
     star = members.where(close).select(F.col("hub").alias("bucket"), "doc_id", "n").distinct()
-    links = _similar(_bucketed(_with_bitmaps(star, docs, words), percent), docs, percent, words)
+    # a member counts once for each bucket that it shares with the hub, which only makes smaller blocks
+    large = members.groupBy(F.col("hub").alias("bucket")).agg(F.count(F.lit(1)).alias("settled")).where(F.col("settled") > BLOCK)
+    large = large.withColumn("others", F.lit(1)).checkpoint()
+    links = _similar(_bucketed(_with_bitmaps(star, docs, words), large, percent), docs, percent, words)
     label = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "label").checkpoint()
     # hubs have met all members of their buckets, so only the others are left to compare
     members = members.where("doc_id <> hub").select("bucket", "doc_id", "members", "n")
     members = members.join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    large = _largest_labels(members.where(F.col("members") > BLOCK)).checkpoint()
+    members = members.drop("members")
     mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     by_size = Window.partitionBy("bucket").orderBy("n")
     close = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
     rest = members.join(mixed.select("bucket"), "bucket").withColumn("close", close).where("close").drop("close")
-    links = links.unionByName(_similar(_bucketed(_with_bitmaps(rest, docs, words), percent), docs, percent, words))
+    links = links.unionByName(_similar(_bucketed(_with_bitmaps(rest, docs, words), large, percent), docs, percent, words))
     label = connected_components(links, "a", "b")
 
     rows = sketch.select("doc_id", "n", "digest").join(groups, "digest", "left").join(label, "node", "left")
