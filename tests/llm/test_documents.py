@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardline.llm import byte_bpe, exact_dedup, near_duplicates, packing, personal_data, repeats, sharding
 
@@ -142,6 +143,16 @@ def test_shards_are_even_and_keep_copies_together(docs, rows):
     assert len({r["shard"] for r in got if r["doc_id"] in copies}) == 1
 
 
+def test_a_large_group_leaves_other_copies_together(spark):
+    # made-up rows: a third in one group, 3000 pairs, the rest alone
+    group = "CASE WHEN id < 6000 THEN 'hot' WHEN id < 12000 THEN CONCAT('pair', id % 3000) END"
+    docs = spark.range(18000).selectExpr("id AS doc_id", "CAST(id AS string) AS text", f"{group} AS g")
+    got = sharding.balanced_shards(docs, F.col("g")).select("doc_id", "shard").join(docs, "doc_id")
+    spread = {r["g"]: r["n"] for r in got.where("g IS NOT NULL").groupBy("g").agg(F.countDistinct("shard").alias("n")).collect()}
+    assert spread.pop("hot") == 6 and len(spread) == 3000 and set(spread.values()) == {1}
+    assert {r["count"] for r in got.groupBy("shard").count().collect()} == {1125}
+
+
 def test_byte_bpe_round_trip(docs, rows):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
