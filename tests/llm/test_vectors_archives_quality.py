@@ -25,6 +25,19 @@ def test_search_matches_sql(spark):
     assert_same_rows(got, con, vector_search.EMBEDDING_NEIGHBOURS_SQL)
 
 
+def test_vectors_with_large_components_take_part(spark):
+    # made-up vectors; products of the large ones need more than double precision
+    rows = [(i, [float(i), 1.0]) for i in range(8)] + [(8, [2.0 ** 22 + 1, 3.0]), (9, [-(2.0 ** 23), 2.0 ** 22 + 5]), (10, [float("inf"), 0.0])]
+    vectors = vector_search.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    whole = {i: [int(64 * x) for x in v] for i, v in rows[:-1]}
+    want = []
+    for q, a in whole.items():
+        best = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in whole.items() if i != q)[:3]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    got = vector_search.top_k(vectors, vectors, 3, block_rows=4, query_rows=5).collect()
+    assert sorted(map(tuple, got)) == want
+
+
 def _arc(version, records):
     names = b" ".join(archives.FIELDS[version])
     body = version + b" 0 made-up\n" + names + b"\n"

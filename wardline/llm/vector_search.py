@@ -10,6 +10,9 @@ a grouped ranking.
 
 from __future__ import annotations
 
+import heapq
+from operator import mul
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from wardline.llm.texts import read_table
 
 #: Components of at most 23 bits keep inner products of up to 128 dimensions exact in double precision.
+#: Vectors with larger ones are scored with whole numbers of any size.
 LARGEST = 1 << 23
 
 
@@ -70,14 +74,33 @@ def _matrix(column: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _wide(vectors: pd.Series) -> np.ndarray:
+    """Which vectors hold a component too large for SortedLists."""
+    return np.array([len(v) > 0 and bool((np.abs(np.asarray(v, float)) >= LARGEST).any()) for v in vectors], bool)
+
+
+def _scored_whole(asked: pd.DataFrame, block: pd.DataFrame, k: int) -> list[pd.DataFrame]:
+    """The ``k`` best of ``block`` for each query, by exact scores; one beyond 64 bits is an error."""
+    found, vectors = [], [(i, list(map(int, v))) for i, v in zip(block["vec_id"].tolist(), block["vector"])]
+    for own, query in zip(asked["vec_id"].tolist(), asked["vector"]) if vectors else ():
+        query = list(map(int, query))
+        best = heapq.nsmallest(k, ((-sum(map(mul, query, v)), i) for i, v in vectors if i != own))
+        found.append(pd.DataFrame({"query_id": own, "vec_id": np.array([i for _, i in best], np.int64),
+                                   "score": np.array([-s for s, _ in best], np.int64)}))
+    return found
+
+
 def integer_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", scale: int = 64) -> DataFrame:
     """(vec_id, vector) with components floor(scale * x).
 
-    Rows without an id, and vectors that are null or hold a null, non-finite or
-    too large component take no part. Of rows that repeat an id the least vector counts.
+    Rows without an id, and vectors that are null or hold a null or non-finite
+    component take no part. Of rows that repeat an id the least vector counts. A
+    component that does not fit into 64 bits is an error that names its vector.
     """
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    fit = F.forall(F.col(vector), lambda x: F.coalesce(F.abs(x.cast("double") * scale) < LARGEST, F.lit(False)) & ~F.isnan(x))
+    too_large = F.raise_error(F.concat(F.lit("component beyond 64 bits in vector "), F.col(vec_id).cast("string"))).cast("long")
+    whole = F.transform(vector, lambda x: F.when(F.abs(x.cast("double") * scale) < float(1 << 63), F.floor(x.cast("double") * scale))
+                        .otherwise(too_large))
+    fit = F.forall(F.col(vector), lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)) & ~F.isnan(x))
     return (rows.where(F.col(vec_id).isNotNull() & F.col(vector).isNotNull() & fit)
             .select(F.col(vec_id).cast("long").alias("vec_id"), whole.alias("vector"))
             .groupBy("vec_id").agg(F.min("vector").alias("vector")))
@@ -99,6 +122,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8
 
     def search(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
+        wide, large = _wide(asked["vector"]), _wide(block["vector"])
+        found += _scored_whole(asked[wide], block, k) + _scored_whole(asked[~wide], block[large], k)
+        asked, block = asked[~wide], block[~large]
         if len(asked) and len(block):
             width = max(asked["vector"].map(len).max(), block["vector"].map(len).max())
             lists = SortedLists(block["vec_id"].to_numpy(), _matrix(block["vector"], width))
