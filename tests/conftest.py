@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["care_unit", "med_procedure", "person", "patient", "professional", "preceptor",
           "resident", "encounter", "encounter_procedure", "roster", "encounter_intake",
-          "encounter_change"]
+          "encounter_change", "shift_hours", "roster_request"]
 
 
 def data_root() -> str:

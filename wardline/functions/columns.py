@@ -55,6 +55,11 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / F.lit(float(MICROS_PER_MINUTE))
 
 
+def at_clock(day: Column | str, clock: Column | str) -> Column:
+    """The moment of a date and a clock time such as '07:30'; NULL if either is missing or no time."""
+    return F.concat(F.col(day) if isinstance(day, str) else day, F.lit(" "), F.col(clock) if isinstance(clock, str) else clock).try_cast("timestamp_ntz")
+
+
 def month_text(ts: Column | str) -> Column:
     """Calendar month of a timestamp as 'yyyy-MM'."""
     ts = F.col(ts) if isinstance(ts, str) else ts

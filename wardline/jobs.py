@@ -7,11 +7,13 @@ live in ``wardline.plans`` and ``wardline.streaming``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import (
-    activity, changes, constraints, history, learning, lists, persons, registration, reports, roster, roster_requests,
-    sampling, teams, writes,
+    activity, changes, constraints, deletion, double_booking, history, learning, lists, means, nightly, persons, registration,
+    reports, roster, roster_requests, sampling, teams, writes,
 )
 from wardline.plans.results import WriteResult
 from wardline.session import scratch_path
@@ -188,7 +190,8 @@ def national_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- change feed
 def merge_encounter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return WriteResult(changes.merge_encounter_changes(t.encounter, t.encounter_change)).stored()
+    merged = changes.merge_encounter_changes(t.encounter, t.encounter_change)
+    return WriteResult(merged, {"encounter": merged}).stored()
 
 
 def encounter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +261,7 @@ def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return WriteResult(activity.encounter_fact(t.encounter, t.care_unit, t.encounter_procedure, t.med_procedure)).stored()
+    return activity.encounter_fact_table(t.encounter, t.care_unit, t.encounter_procedure, t.med_procedure).stored().drop("arrival_month")
 
 
 def procedure_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,3 +380,31 @@ def unify_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_roster_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return roster_requests.apply_roster_requests(t.roster, t.roster_request, t.care_unit, t.resident, t.preceptor).stored()
+
+
+# --------------------------------------------------------------------------- loads and clear-outs
+def _nightly_load(t: Tables) -> WriteResult:
+    return nightly.nightly_encounter_load(t.encounter, t.encounter_procedure, t.encounter_change, t.encounter_intake, t.patient, t.resident,
+                                          t.preceptor, t.care_unit, t.med_procedure)
+
+
+def nightly_encounter_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _nightly_load(Tables(spark, data_dir)).stored()
+
+
+def refresh_procedure_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    load = _nightly_load(t).tables
+    return means.refresh_procedure_means(t.med_procedure, means.procedure_totals(t.encounter_procedure), load["encounter_procedure_added"],
+                                         load["encounter_procedure_removed"]).stored()
+
+
+def delete_with_dependants(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    requests = deletion.clearing_requests(t, arrived_before=dt.datetime(2025, 1, 1), born_before=dt.date(1940, 1, 1), hired_before=dt.date(2023, 1, 1))
+    names = [*deletion.KEYS, "encounter_procedure"]
+    return deletion.delete_with_dependants({name: t[name] for name in names}, requests).stored()
+
+
+def resident_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return double_booking.resident_double_booking(Tables(spark, data_dir).encounter)

@@ -62,6 +62,12 @@ def _image(df: DataFrame, prefix: str = "") -> Column:
     return F.struct(*[F.col(f"{prefix}{f}").alias(f) for f in ENCOUNTER_FIELDS])
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """(__eid, __l): the op and after image of the greatest change_id of each encounter."""
+    return stateful_changes(changes).groupBy(F.col("encounter_id").alias("__eid")).agg(
+        F.max_by(F.struct("op", "after"), "change_id").alias("__l"))
+
+
 def merge_encounter_changes(encounter: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert the change feed into the snapshot: the greatest change_id per
     encounter decides; DELETE removes, INSERT/UPDATE give the after image. An
@@ -72,8 +78,7 @@ def merge_encounter_changes(encounter: DataFrame, changes: DataFrame) -> DataFra
     on ``encounter_id``. Running it again on its own output with the same feed
     yields the same table.
     """
-    latest = (stateful_changes(changes).groupBy(F.col("encounter_id").alias("__eid"))
-              .agg(F.max_by(F.struct("op", "after"), "change_id").alias("__l")))
+    latest = latest_changes(changes)
     joined = encounter.join(latest, encounter.encounter_id == latest.__eid, "full_outer")
     changed = F.col("__l").isNotNull()
     out = joined.where(~changed | (F.col("__l.op") != F.lit("DELETE")))

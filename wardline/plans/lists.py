@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.blocks import union_all
 from wardline.operators.keys import dense_rank_keys
 from wardline.plans import reports
 from wardline.plans.results import WriteResult
+from wardline.sources.snapshots import read_snapshot_table
 
 
 def display_time(ts: Column | str) -> Column:
@@ -21,7 +22,7 @@ def display_lists(t) -> WriteResult:
 
     Positions run from 1 in every list, by name in binary order and then by
     item_id. All lists are numbered together by range partitioning, so a list of
-    any length spreads over many tasks. The stored table reads in display order.
+    any length spreads over many tasks. ``read_list`` reads a stored list in display order.
     """
     def entries(list_name: str, rows: DataFrame, item_id: str, name: str = "name", time: str | None = None) -> DataFrame:
         return rows.select(F.lit(list_name).alias("list_name"), F.col(item_id).alias("item_id"), F.col(name).alias("name"),
@@ -42,3 +43,12 @@ def display_lists(t) -> WriteResult:
         "list_name", "item_id", "name", (F.col("number") - F.col("start") + 1).alias("position"), "time_text")
     in_order = lists.repartitionByRange("list_name", "position").sortWithinPartitions("list_name", "position")
     return WriteResult(lists, {"display_lists": in_order}, {"display_lists": ["list_name"]})
+
+
+def read_list(spark: SparkSession, root: str, list_name: str) -> DataFrame:
+    """The newest stored version of one list, in display order.
+
+    Only this list's folder is read. A list spreads over sorted files, which Spark
+    may read in any order, so the rows are put in order here.
+    """
+    return read_snapshot_table(spark, root, "display_lists").where(F.col("list_name") == list_name).orderBy("position")

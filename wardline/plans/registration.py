@@ -102,10 +102,11 @@ def register_encounters(intake: DataFrame, encounter: DataFrame, patient: DataFr
 
     Accepted requests get encounter ids after the current maximum (or after
     ``key_base``, a one-row DataFrame with column ``base``), dense in
-    request_id order. Tables returned: appended encounters and procedure rows
-    (quantity default 1, billed default false), rejections with a readable
-    detail, one INSERT audit row per accepted encounter, and the catalog with
-    observed means recomputed for the procedures the new rows touch.
+    request_id order. Tables returned: the encounter table with the new rows, the
+    new encounters and procedure rows by themselves (quantity default 1, billed
+    default false), rejections with a readable detail and one INSERT audit row per
+    accepted encounter. With ``procedure_rows``, also that table with the new rows
+    and the catalog with observed means recomputed for the procedures they touch.
 
     The assessed requests (with their parsed lines) feed five outputs, so they
     are checkpointed once to the shared scratch folder: each JSON list is
@@ -136,10 +137,11 @@ def register_encounters(intake: DataFrame, encounter: DataFrame, patient: DataFr
         F.lit("INSERT").alias("op"), F.lit(actor).alias("actor"), F.localtimestamp().alias("changed_at"),
         F.lit(None).cast(new_encounters.select(image.alias("i")).schema["i"].dataType).alias("before"),
         image.alias("after")))
-    tables = {"encounter_appended": new_encounters, "encounter_procedure_appended": new_rows,
+    tables = {"encounter": encounter.select(*ENCOUNTER_FIELDS).unionByName(new_encounters), "encounter_appended": new_encounters, "encounter_procedure_appended": new_rows,
               "registration_rejections": rejections, "encounter_audit_appended": audit}
     if procedure_rows is not None:
         all_rows = procedure_rows.select(*PROCEDURE_ROW_COLUMNS).unionByName(new_rows)
+        tables["encounter_procedure"] = all_rows
         tables["med_procedure"] = procedure_observed_mean(
             med_procedure, all_rows, touched=new_rows.select("procedure_id")).tables["med_procedure"]
     return WriteResult(report, tables)

@@ -25,8 +25,10 @@ class WriteResult:
 
     def stored(self, root: str | None = None) -> DataFrame:
         """Write report and tables as one version under ``root`` (default: a new
-        folder in shared scratch) and return the report as it was stored."""
+        folder in shared scratch) and return the report as it was stored. A report
+        that is one of the tables is stored once, under the table's name."""
         spark = self.report.sparkSession
         root = root or scratch_path(spark, "write")
-        version = write_snapshot(spark, root, {"report": self.report, **self.tables}, self.partition_by)
-        return read_snapshot_table(spark, root, "report", version)
+        name = next((n for n, df in self.tables.items() if df is self.report), "report")
+        version = write_snapshot(spark, root, {name: self.report, **self.tables}, self.partition_by)
+        return read_snapshot_table(spark, root, name, version)

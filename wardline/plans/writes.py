@@ -62,7 +62,7 @@ def guarded_insert(intake: DataFrame, encounter: DataFrame, patient: DataFrame,
                         "preceptor_id", "unit_id",
                         F.lit(None).cast("timestamp_ntz").alias("admitted_at"),
                         F.lit(None).cast("timestamp_ntz").alias("discharged_at")))
-    return WriteResult(report, {"encounter_appended": new_rows})
+    return WriteResult(report, {"encounter": encounter.select(*ENCOUNTER_FIELDS).unionByName(new_rows)})
 
 
 GUARDED_INSERT_SQL = """

@@ -64,6 +64,8 @@ SCHEMAS: dict[str, StructType] = {
         ("change_id", LongType()), ("changed_at", TimestampNTZType()),
         ("op", StringType()), ("actor", StringType()), ("encounter_id", LongType()),
         ("before", ENCOUNTER_STRUCT), ("after", ENCOUNTER_STRUCT)),
+    "shift_hours": _struct(("shift_id", LongType()), ("shift", StringType()), ("starts_min", IntegerType()),
+                           ("ends_min", IntegerType())),
     "roster_request": _struct(
         ("request_id", LongType()), ("requested_at", TimestampNTZType()), ("op", StringType()),
         ("roster_id", LongType()), ("expected_version", IntegerType()), ("weekday", StringType()),

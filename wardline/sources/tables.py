@@ -115,6 +115,10 @@ class Tables:
     def encounter_change(self) -> DataFrame:
         return self._read("encounter_change")
 
+    @cached_property
+    def shift_hours(self) -> DataFrame:
+        return self._read("shift_hours")
+
     @cached_property
     def roster_request(self) -> DataFrame:
         return self._read("roster_request")
