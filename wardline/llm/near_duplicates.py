@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.shingles import shingle_sets
-from wardline.llm.texts import read_table, slices
+from wardline.llm.texts import gather, join_bytes, read_table, slices, sums
 from wardline.operators.components import connected_components
 from wardline.session import scratch_root
 
@@ -96,14 +96,15 @@ def _walk(p: Tree, q: Tree, sizes: np.ndarray, bits: np.ndarray, percent: int) -
             yield _leaf_pairs(p.rows, q.rows, sizes, bits, percent)
 
 
-def bucket_pairs(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], labels: np.ndarray | None, percent: int) -> set:
-    """Pairs of ids (smaller first) that may be similar, in one bucket.
+def possible_pairs(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], labels: np.ndarray | None,
+                   percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows that may be similar, in one bucket, as two arrays at a time.
 
     Without labels only pairs with the smallest id (all its rows) are looked at, with
     labels only those of different labels. Sets are compared at the bitmap width of the
     smaller one; sets more than one width apart differ too much in size.
     """
-    widths, found = np.array([len(b) for b in bitmaps]), set()
+    widths = np.array([len(b) for b in bitmaps])
     first = ids == ids.min()
     for width in np.unique(widths):
         near = np.flatnonzero((widths == width) | (widths == 2 * width))
@@ -119,12 +120,36 @@ def bucket_pairs(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], label
             pairs += [_leaf_pairs(small, np.array([hub]), sizes, bits, percent) for hub in large[first[large]] if len(small)]
         else:
             trees = [Tree(rows[np.lexsort((sizes[rows], labels[rows]))], sizes, bits, labels) for rows in (small, large) if len(rows)]
-            pairs = [x for t in trees for x in _walk(trees[0], t, sizes, bits, percent)] if len(small) else []
+            pairs = (x for t in trees for x in _walk(trees[0], t, sizes, bits, percent)) if len(small) else ()
         for a, b in pairs:
-            if labels is not None:
-                a, b = a[labels[a] != labels[b]], b[labels[a] != labels[b]]
-            a, b = ids[a], ids[b]
-            found.update(zip(np.minimum(a, b)[a != b].tolist(), np.maximum(a, b)[a != b].tolist()))
+            apart = ids[a] != ids[b] if labels is None else labels[a] != labels[b]
+            yield a[apart], b[apart]
+
+
+def new_links(ids: np.ndarray, sets: list[bytes], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links between rows of different labels that join two groups: fewer than there are rows.
+
+    One row after another is compared in full with all that aren't in its group yet.
+    """
+    data, ends = join_bytes(sets)
+    _, places = np.unique(data.view(np.uint64), return_inverse=True)
+    ends, group, found = ends // 8, labels.copy(), []
+    sizes, marked = np.diff(ends), np.zeros(len(places) + 1, bool)
+    for i in range(len(ids) - 1):
+        others = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+        near = np.minimum(sizes[others], sizes[i]) * 100 >= np.maximum(sizes[others], sizes[i]) * percent
+        others = others[near]
+        if not len(others):
+            continue
+        own = places[ends[i]:ends[i + 1]]
+        marked[own] = True
+        theirs, lengths = gather(places, ends, others)
+        shared = sums(marked[theirs], np.concatenate([[0], np.cumsum(lengths)]))
+        marked[own] = False
+        for j in others[shared >= _needed(sizes[i], sizes[others], percent)]:
+            if group[j] != group[i]:
+                group[group == group[j]] = group[i]
+                found.append((ids[i], ids[j]))
     return found
 
 
@@ -216,16 +241,20 @@ def _with_bitmaps(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return members.join(bits, ["doc_id", "n"])
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar."""
-    pairs = pairs.distinct().checkpoint()
-    wanted = _wanted(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-
+def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, hashes): all shingles of the documents with the given ids."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = [s.tobytes() for s in shingle_sets(part.column("text"), words)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "hashes"])
 
+    return _wanted(docs, ids).mapInArrow(sets, "doc_id long, hashes binary")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar."""
+    pairs = pairs.distinct().checkpoint()
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -234,7 +263,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int, words: int) -> Dat
                 keep.append(len(np.intersect1d(x, y, assume_unique=True)) >= _needed(len(x), len(y), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    whole = wanted.mapInArrow(sets, "doc_id long, hashes binary").checkpoint()
+    whole = _whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words).checkpoint()
     both = (pairs.join(whole.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a")
             .join(whole.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b"))
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").checkpoint()
@@ -265,24 +294,55 @@ def _largest_labels(members: DataFrame) -> DataFrame:
                                         (F.sum("n") - F.max("n")).alias("others"))
 
 
-def _bucketed(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of all buckets; the ``large`` ones are walked in pairs of blocks."""
-    labelled = "label" in members.columns
+def _with_hubs(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a bucket's hub and each member that may be similar to it; ``large`` buckets are walked in blocks."""
     rows = _in_blocks(members, large).repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in by_key(batches, ["bucket", "pair"]):
             ids, sizes = table.column("doc_id").to_numpy(), table.column("n").to_numpy()
-            bits, labels = table.column("bits").to_pylist(), table.column("label").to_numpy() if labelled else None
-            found: set = set()
+            bits, found = table.column("bits").to_pylist(), [np.zeros((0, 2), np.int64)]
             for a, b in zip(bounds[:-1], bounds[1:]):
-                found |= bucket_pairs(ids[a:b], sizes[a:b], bits[a:b], labels[a:b] if labelled else None, percent)
-            pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
+                found += [np.sort(np.stack([ids[a:b][x], ids[a:b][y]], axis=1), axis=1)
+                          for x, y in possible_pairs(ids[a:b], sizes[a:b], bits[a:b], None, percent)]
+            pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return rows.mapInArrow(run, "a long, b long")
 
 
+def _between_groups(members: DataFrame, large: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links (a, b) between members of a bucket that aren't in one group yet.
+
+    The trees tell which members may have a partner in another group. Only these meet
+    again with their whole sets, once if several buckets leave the same ones, and only
+    links that join two groups come out. So no step gives more rows than there are
+    members, however many pairs are alike.
+    """
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in by_key(batches, ["bucket", "pair"]):
+            ids, sizes, labels = (table.column(c).to_numpy() for c in ("doc_id", "n", "label"))
+            bits, open_ = table.column("bits").to_pylist(), np.zeros(len(table), bool)
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                for x, y in possible_pairs(ids[a:b], sizes[a:b], bits[a:b], labels[a:b], percent):
+                    open_[a + x] = open_[a + y] = True
+            # groups of the same members get the same key; should others share one, they are only compared once more
+            key = [xxhash.xxh3_64_intdigest(np.unique(ids[a:b][open_[a:b]]).tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
+            key, n = np.repeat(np.array(key, np.uint64).view(np.int64), np.diff(bounds)), bounds[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(c[:n][open_[:n]]) for c in (key, ids, labels)], names=["key", "doc_id", "label"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in by_key(batches, ["key"]):
+            ids, labels, sets = table.column("doc_id").to_numpy(), table.column("label").to_numpy(), table.column("hashes").to_pylist()
+            found = [x for a, b in zip(bounds[:-1], bounds[1:]) for x in new_links(ids[a:b], sets[a:b], labels[a:b], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    rows = _in_blocks(_with_bitmaps(members, docs, words), large).repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
+    left = rows.mapInArrow(walk, "key long, doc_id long, label long").distinct().checkpoint()
+    whole = left.join(_whole_sets(docs, left.select("doc_id"), words), "doc_id")
+    return whole.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").checkpoint()
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """Every row's group: (doc_id, n_shingles, component_id).
@@ -319,7 +379,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     # a member counts once for each bucket that it shares with the hub, which only makes smaller blocks
     large = members.groupBy(F.col("hub").alias("bucket")).agg(F.count(F.lit(1)).alias("settled")).where(F.col("settled") > BLOCK)
     large = large.withColumn("others", F.lit(1)).checkpoint()
-    links = _similar(_bucketed(_with_bitmaps(star, docs, words), large, percent), docs, percent, words)
+    links = _similar(_with_hubs(_with_bitmaps(star, docs, words), large, percent), docs, percent, words)
     label = connected_components(links, "a", "b").select(F.col("node").alias("doc_id"), "label").checkpoint()
     # hubs have met all members of their buckets, so only the others are left to compare
     members = members.where("doc_id <> hub").select("bucket", "doc_id", "members", "n")
@@ -330,7 +390,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     by_size = Window.partitionBy("bucket").orderBy("n")
     close = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
     rest = members.join(mixed.select("bucket"), "bucket").withColumn("close", close).where("close").drop("close")
-    links = links.unionByName(_similar(_bucketed(_with_bitmaps(rest, docs, words), large, percent), docs, percent, words))
+    links = links.unionByName(_between_groups(rest, large, docs, percent, words))
     label = connected_components(links, "a", "b")
 
     rows = sketch.select("doc_id", "n", "digest").join(groups, "digest", "left").join(label, "node", "left")
