@@ -311,6 +311,21 @@ def _with_hubs(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long")
 
 
+def _merged(left: DataFrame) -> DataFrame:
+    """Fewer groups (key, doc_id, label) with all members of the given ones.
+
+    Similar texts share many buckets, each with a few members more or less. Groups that
+    overlap become one, so that a text's set is not sent to each of them. What would
+    grow beyond a block stays as it is.
+    """
+    low = left.groupBy("doc_id").agg(F.min("key").alias("low"))
+    wide = left.join(low, "doc_id").groupBy("key").agg(F.min("low").alias("wide"))
+    rows = left.join(wide, "key")
+    small = rows.select("wide", "doc_id").distinct().groupBy("wide").agg((F.count(F.lit(1)) <= BLOCK).alias("small"))
+    key = F.when(F.col("small"), F.col("wide")).otherwise(F.col("key"))
+    return rows.join(small, "wide").select(key.alias("key"), "doc_id", "label").distinct()
+
+
 def _between_groups(members: DataFrame, large: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """Links (a, b) between members of a bucket that aren't in one group yet.
 
@@ -339,6 +354,7 @@ def _between_groups(members: DataFrame, large: DataFrame, docs: DataFrame, perce
 
     rows = _in_blocks(_with_bitmaps(members, docs, words), large).repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
     left = rows.mapInArrow(walk, "key long, doc_id long, label long").distinct().checkpoint()
+    left = _merged(left).checkpoint()
     whole = left.join(_whole_sets(docs, left.select("doc_id"), words), "doc_id")
     return whole.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").checkpoint()
 
