@@ -6,7 +6,7 @@ import hmac
 import re
 from collections import defaultdict
 
-from wardline.plans.lists import display_lists
+from wardline.plans.lists import display_lists, read_list
 from wardline.plans.persons import unify_person_records
 from wardline.plans.research import research_extract
 from wardline.sources.tables import Tables
@@ -76,3 +76,11 @@ def test_display_lists_read_in_display_order(spark, sf_small, scratch):
     arrived = {r.encounter_id: r.arrived_at for r in t.encounter.collect()}
     assert all(r.time_text == arrived[r.item_id].strftime("%d/%m/%Y %H:%M") for r in lists["last_encounters"])
     assert {r.time_text for r in lists["units"]} == {"-"}
+
+
+def test_stored_lists_read_in_order(spark, sf_tiny, scratch):
+    result = display_lists(Tables(spark, sf_tiny))
+    result.write(spark, scratch + "/lists")
+    for name in ("patients", "units"):
+        got = [r.position for r in read_list(spark, scratch + "/lists", name).collect()]
+        assert got == list(range(1, len(got) + 1)) and got
