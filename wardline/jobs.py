@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import (
-    activity, changes, constraints, deletion, double_booking, history, learning, lists, means, nightly, persons, registration,
-    reports, roster, roster_requests, sampling, teams, writes,
+    activity, changes, constraints, deletion, double_booking, exchanges, history, learning, lists, means, nightly, persons, registration,
+    reports, roster, roster_requests, sampling, staffing, teams, writes,
 )
 from wardline.plans.results import WriteResult
 from wardline.session import scratch_path
@@ -408,3 +408,13 @@ def delete_with_dependants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resident_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     return double_booking.resident_double_booking(Tables(spark, data_dir).encounter)
+
+
+def exchange_duties(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return exchanges.exchange_duties(t.roster, t.roster_request).stored()
+
+
+def fill_roster_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return staffing.fill_roster_gaps(t.care_unit, t.roster, t.resident, t.preceptor).stored()

@@ -43,3 +43,15 @@ def dense_rank_keys(df: DataFrame, order_col: str, out_col: str,
     out = numbered.join(F.broadcast(offsets.select("__part", "__offset")), "__part")
     rank = F.col("__offset") + F.col("__pos") + F.lit(1)
     return out.withColumn(out_col, rank.cast("long")).drop("__seq", "__part", "__pos", "__offset")
+
+
+def place_within(df: DataFrame, group: str, order_col: str, out_col: str) -> DataFrame:
+    """Number the rows of each ``group`` value 0, 1, ... by ascending ``order_col`` (unique in the group).
+
+    All rows are numbered at once and the group's first number is taken off, so
+    a group that holds most of the rows still spreads over all tasks.
+    """
+    numbered = dense_rank_keys(df.withColumn("__order", F.struct(group, order_col)), "__order", "__n")
+    first = numbered.groupBy(group).agg(F.min("__n").alias("__first"))
+    return (numbered.join(first, group).withColumn(out_col, F.col("__n") - F.col("__first"))
+            .select(*df.columns, out_col))
