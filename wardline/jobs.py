@@ -18,6 +18,7 @@ from wardline.plans import (
 from wardline.plans.results import WriteResult
 from wardline.session import scratch_path
 from wardline.sources.tables import Tables, stream_source_path
+from wardline.streaming import roster_requests as request_stream
 from wardline.streaming import streams
 
 
@@ -358,6 +359,21 @@ def stream_register_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_register_encounters(spark, sink)
 
 
+def stream_encounter_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    sink, ck = _stream_run(spark, "stream_encounter_fact")
+    streams.run_encounter_fact(spark, stream_source_path(data_dir, "encounter"), stream_source_path(data_dir, "encounter_procedure"),
+                               sink, ck, t.med_procedure)
+    return streams.read_encounter_fact(spark, sink, t.care_unit)
+
+
+def stream_roster_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    sink, ck = _stream_run(spark, "stream_roster_requests")
+    request_stream.run_roster_requests(spark, stream_source_path(data_dir, "roster_request"), sink, ck, t)
+    return request_stream.read_roster_requests(spark, sink, t.roster, t.care_unit).stored()
+
+
 def encounter_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return history.encounter_history(t.encounter, t.encounter_change)
