@@ -1,5 +1,7 @@
 """Vector search, archive conversion and the quality network on small made-up input."""
 
+import gzip
+import hashlib
 import random
 
 import numpy as np
@@ -103,3 +105,46 @@ def test_gradient_matches_differences():
         weights[at] = old - 1e-3
         assert abs((up - loss()) / 2e-3 - slope[at]) < 0.05 * abs(slope[at]) + 1e-3
         weights[at] = old
+
+
+def _warc(head: dict, block: bytes) -> bytes:
+    lines = "".join(f"{name}: {value}\r\n" for name, value in {**head, "Content-Length": len(block)}.items())
+    return b"WARC/1.0\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_reading_goes_on_behind_damaged_records(spark, tmp_path):
+    """Archives made up for the test, with records that are cut, damaged or state little."""
+    http, page = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\n", b"<p>page</p>"
+    info = _warc({"WARC-Type": "warcinfo", "WARC-Record-ID": "<urn:uuid:0>"}, b"software: test\r\n")
+    good = [_warc({"WARC-Type": "response", "WARC-Record-ID": f"<urn:uuid:{k}>", "WARC-Target-URI": f"http://a/{k}"}, http + page) for k in (1, 2, 3)]
+    wrong = good[1].replace(b"Content-Length: 36", b"Content-Length: 30")
+    assert wrong != good[1]
+    cut = good[2][:-20]
+    (tmp_path / "warc").mkdir()
+    (tmp_path / "warc" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, [info, good[0], wrong, good[2], cut])))
+    found = {r.record_id: r for r in archives.read_warc(spark, str(tmp_path / "warc")).collect()}
+    assert set(found) == {"<urn:uuid:0>", "<urn:uuid:1>", "<urn:uuid:3>"}
+    assert found["<urn:uuid:0>"].uri is None and found["<urn:uuid:3>"].payload == page
+    assert found["<urn:uuid:1>"].payload_digest == hashlib.sha1(page).hexdigest()
+    lost = archives.damaged_stretches(spark, str(tmp_path / "warc")).orderBy("place").collect()
+    assert [r.content.split(b"\r\n")[2] for r in lost] == [b"WARC-Record-ID: <urn:uuid:2>", b"WARC-Record-ID: <urn:uuid:3>"]
+
+    block = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+    def record(url, length):
+        return f"{url} 192.0.2.1 20240229123456 text/html {length}\n".encode() + http + page + b"\n"
+    size = len(http + page)
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "a.arc").write_bytes(
+        f"filedesc://a.arc 0.0.0.0 20240229123456 text/plain {len(block)}\n".encode() + block + b"\n" + record("http://a/1", size)
+        + record("http://a/2", "x") + record("http://a/3", size) + record("http://a/4", 10 ** 6) + record("http://a/5", size))
+    assert sorted(r.uri for r in archives.read_arc(spark, str(tmp_path / "arc")).collect()) == ["http://a/1", "http://a/3", "http://a/5"]
+    assert [r.content[:10] for r in archives.damaged_stretches(spark, str(tmp_path / "arc")).orderBy("place").collect()] == [b"http://a/2", b"http://a/4"]
+
+
+def test_damaged_gzip_members_are_passed_over():
+    parts = [bytes([65 + k]) * 5000 for k in range(3)]
+    zipped = [gzip.compress(p) for p in parts]
+    assert archives.unzipped(b"".join(zipped)) == b"".join(parts)
+    broken = archives.unzipped(zipped[0] + zipped[1][:10] + b"\xff" * 20 + zipped[2])
+    assert broken.startswith(parts[0]) and broken.endswith(parts[2])
+    assert archives.unzipped(zipped[0] + zipped[1][:-4]).startswith(parts[0])

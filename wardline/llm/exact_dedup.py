@@ -49,12 +49,11 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     All columns stay. Where whole texts repeat under one id, one of the rows stays.
     """
-    kept = copy_groups(docs, doc_id, text).select(F.col("text_sha256").alias("__digest"), F.col("keep_id").alias("__keep"))
-    rows = docs.withColumn("__digest", F.sha2(_whole(text), 256)).withColumn("__id", F.col(doc_id))
-    # no id of a group exceeds the kept one; so stated, join and final step share one shuffle by digest
-    last = F.coalesce(F.col("__id") >= F.col("__keep"), F.col("__keep").isNull())
-    found = rows.join(kept, "__digest").where(last)
-    return found.dropDuplicates(["__digest"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    same = ["__digest", "__id"]
+    kept = copy_groups(docs, doc_id, text).select(F.col("text_sha256").alias("__digest"), _whole("keep_id").alias("__id"))
+    rows = docs.withColumn("__digest", F.sha2(_whole(text), 256)).withColumn("__id", _whole(doc_id))
+    # by digest and id, a large group of copies spreads over all tasks, and the last step needs no further shuffle
+    return rows.join(kept, same, "left_semi").dropDuplicates(same).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
