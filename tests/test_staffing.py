@@ -7,9 +7,11 @@ from collections import Counter
 
 import pytest
 
+from tests.helpers import assert_same_rows, duck
 from wardline.plans.exchanges import exchange_duties, most_grants
 from wardline.plans.roster import roster_coverage_gaps, roster_overlaps
 from wardline.plans.staffing import fill_roster_gaps, staff_slots
+from wardline.plans.workload import SHIFT_WORKLOAD_SQL, shift_workload
 from wardline.sources.snapshots import read_snapshot_table
 from wardline.sources.tables import Tables
 
@@ -122,3 +124,9 @@ def test_no_preceptor_leaves_gaps_open(spark, sf_small):
     t = Tables(spark, sf_small)
     rows = fill_roster_gaps(t.care_unit, t.roster, t.resident, t.preceptor.limit(0)).report
     assert rows.where("resident_id IS NOT NULL OR preceptor_id IS NOT NULL").count() == 0 < rows.count()
+
+
+def test_workload_matches_sql(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        t = Tables(spark, folder)
+        assert_same_rows(shift_workload(t.care_unit, t.shift_hours, t.encounter, t.roster), duck(folder), SHIFT_WORKLOAD_SQL)

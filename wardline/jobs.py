@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import (
     activity, changes, constraints, deletion, double_booking, exchanges, history, learning, lists, means, nightly, persons, registration,
-    reports, roster, roster_requests, sampling, staffing, teams, writes,
+    reports, roster, roster_requests, sampling, staffing, teams, workload,
+    writes,
 )
 from wardline.plans.results import WriteResult
 from wardline.session import scratch_path
@@ -434,3 +435,8 @@ def exchange_duties(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_roster_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return staffing.fill_roster_gaps(t.care_unit, t.roster, t.resident, t.preceptor).stored()
+
+
+def shift_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return workload.shift_workload(t.care_unit, t.shift_hours, t.encounter, t.roster)
