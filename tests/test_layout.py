@@ -28,7 +28,8 @@ def test_no_imports_of_entry_or_helpers():
 def test_library_has_no_python_udfs():
     banned = ("pandas_udf", "applyInPandas", "mapInPandas", "mapInArrow", "F.udf(", "@udf")
     for path in (ROOT / "wardline").rglob("*.py"):
-        if "llm" in path.parts or path.name == "roster_requests.py":  # text operators run numpy in Arrow batches
+        # text operators run numpy in Arrow batches, roster requests depend on each other, and a secret must not show in a plan
+        if "llm" in path.parts or path.name in ("roster_requests.py", "research.py"):
             continue
         text = path.read_text()
         assert not [b for b in banned if b in text], path

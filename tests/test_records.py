@@ -84,3 +84,13 @@ def test_stored_lists_read_in_order(spark, sf_tiny, scratch):
     for name in ("patients", "units"):
         got = [r.position for r in read_list(spark, scratch + "/lists", name).collect()]
         assert got == list(range(1, len(got) + 1)) and got
+
+
+def test_plans_do_not_show_the_secret(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    extract = research_extract(t.encounter, t.person, t.care_unit, t.encounter_procedure, t.med_procedure, SECRET).report
+    plan = extract._jdf.queryExecution().toString().lower()
+    padded = SECRET.encode().ljust(64, b"\0")
+    assert "code(" in plan
+    for form in (padded, bytes(b ^ 0x36 for b in padded), bytes(b ^ 0x5C for b in padded)):
+        assert form[:len(SECRET)].hex() not in plan and form[:len(SECRET)].decode("latin-1").lower() not in plan

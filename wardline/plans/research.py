@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
+import hmac
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +13,19 @@ from wardline.plans.results import WriteResult
 
 
 def keyed_code(value: Column, secret: str) -> Column:
-    """HMAC-SHA-256 of a value's text in hex: stable under one secret, not computable without it."""
+    """HMAC-SHA-256 of a value's text in hex: stable under one secret, not computable without it.
+
+    A Python function holds the secret. As part of an expression it would stand in
+    the query plan, and plans are kept in event logs.
+    """
     key = secret.encode()
-    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
-    inner, outer = bytes(b ^ 0x36 for b in key), bytes(b ^ 0x5C for b in key)
-    digest = F.unhex(F.sha2(F.concat(F.lit(inner), value.cast("string").cast("binary")), 256))
-    return F.sha2(F.concat(F.lit(outer), digest), 256)
+
+    @F.pandas_udf("string")
+    def code(values: pd.Series) -> pd.Series:
+        codes = {v: hmac.new(key, v.encode(), "sha256").hexdigest() for v in values.dropna().unique()}
+        return pd.Series([codes.get(v) for v in values], dtype=object)
+
+    return code(value.cast("string"))
 
 
 def completed_years(birth: str, day: Column) -> Column:
