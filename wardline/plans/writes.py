@@ -110,14 +110,17 @@ def delete_unbilled(procedure_rows: DataFrame, requests: DataFrame) -> WriteResu
     remain (repeats included); billed rows always stay.
     """
     keys = ["encounter_id", "procedure_id"]
-    flagged = with_flag(procedure_rows, requests.select(*keys), keys, "__req")
-    doomed = F.col("__req") & ~F.col("billed")
-    per_key = (flagged.where("__req").groupBy(*keys)
-               .agg(F.max(doomed).alias("deleted"), F.count_if(~doomed).alias("rows_left")))
-    per_key = (requests.select(*keys).distinct().join(per_key, keys, "left")
-               .select(*keys, F.coalesce("deleted", F.lit(False)).alias("deleted"),
-                       F.coalesce("rows_left", F.lit(0)).alias("rows_left")))
-    kept = flagged.where(~doomed).select(*procedure_rows.columns)
+    asked = requests.select(*keys)
+    # rows and requests meet as counts for each key, which takes neither a join nor a sort
+    known = procedure_rows.where(F.col("encounter_id").isNotNull() & F.col("procedure_id").isNotNull())
+    counts = known.select(*keys, (~F.col("billed")).alias("doomed"), F.lit(False).alias("asked")).unionByName(
+        asked.select(*keys, F.lit(None).cast("boolean").alias("doomed"), F.lit(True).alias("asked")))
+    per_key = (counts.groupBy(*keys).agg(F.coalesce(F.max("doomed"), F.lit(False)).alias("deleted"),
+                                         F.count_if(~F.col("doomed")).alias("rows_left"), F.max("asked").alias("asked"))
+               .where("asked").drop("asked"))
+    # billed rows stay whatever is asked, so only the others are looked up
+    unbilled = procedure_rows.where(~F.coalesce("billed", F.lit(False)))
+    kept = procedure_rows.where("billed").unionByName(unbilled.join(asked, keys, "left_anti").select(*procedure_rows.columns))
     return WriteResult(per_key, {"encounter_procedure": kept})
 
 
