@@ -116,6 +116,15 @@ def test_duration_prediction_beats_unit_mean(spark, sf_small):
     assert mae < base, (mae, base)
 
 
+def test_features_are_dealt_by_row_count(spark, sf_tiny, monkeypatch):
+    """A partition's rows are held in memory while trees are fitted, so more rows take more partitions."""
+    monkeypatch.setattr(learning, "PARTITION_ROWS", 50, raising=False)
+    t = Tables(spark, sf_tiny)
+    feats = learning._materialized_features(t.encounter, t.encounter_procedure, t.med_procedure)
+    sizes = [r["count"] for r in feats.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == t.encounter.count() > 500 and max(sizes) <= 100
+
+
 def test_admission_prediction_auc(spark, sf_small):
     t = Tables(spark, sf_small)
     p = {r[0]: r[1] for r in learning.admission_prediction(t.encounter, t.encounter_procedure, t.med_procedure).collect()}

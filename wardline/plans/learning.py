@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from wardline.operators.blocks import distinct_procedure_rows
 from wardline.session import scratch_root
 
+#: Encounters in one partition of the features, at about a kilobyte each while trees are fitted.
+PARTITION_ROWS = 100_000
+
 
 def held_out(id_col: str) -> F.Column:
     """Rows kept out of training: id divisible by 5."""
@@ -52,9 +55,19 @@ def encounter_features(encounter: DataFrame, procedure_rows: DataFrame, med_proc
 
 def _materialized_features(encounter: DataFrame, procedure_rows: DataFrame, med_procedure: DataFrame) -> DataFrame:
     """Features checkpointed once: fitting makes several passes and scoring one
-    more, and none of them should redo the per-encounter joins."""
-    scratch_root(encounter.sparkSession)
-    return encounter_features(encounter, procedure_rows, med_procedure).checkpoint(eager=True)
+    more, and none of them should redo the per-encounter joins.
+
+    Fitting keeps each partition's rows in a form many times larger than what was
+    shuffled, so large tables are dealt by row count and not by shuffled bytes.
+    """
+    spark = encounter.sparkSession
+    scratch_root(spark)
+    feats = encounter_features(encounter, procedure_rows, med_procedure)
+    feats = feats.select("encounter_id", "duration_min", "admitted_at", *[c for c in feats.columns if c.startswith("f_")])
+    parts = -(-encounter.count() // PARTITION_ROWS)
+    if parts > 1:
+        feats = feats.repartition(max(parts, spark.sparkContext.defaultParallelism), "encounter_id")
+    return feats.checkpoint(eager=True)
 
 
 _NUMERIC = ["f_n_proc", "f_typical_sum", "f_typical_max", "f_max_risk", "f_n_high", "f_actual_sum", "f_qty",
