@@ -25,10 +25,9 @@ def shift_workload(care_unit: DataFrame, shift_hours: DataFrame, encounter: Data
                .join(minutes, "minute").groupBy("unit_id", F.date_format(F.expr("date_sub(day, days_on)"), "EEE").alias("weekday"), "shift")
                .agg(F.sum("n").alias("encounters")))
     on_duty = roster.groupBy(*slot).agg(F.count_distinct("resident_id").alias("residents"))
-    shifts = shift_hours.agg(F.collect_set("shift").alias("shifts"))  # one row
-    grid = (care_unit.select("unit_id").join(F.broadcast(shifts))
-            .select("unit_id", F.explode(F.array(*map(F.lit, WEEKDAYS))).alias("weekday"), "shifts")
-            .select("unit_id", "weekday", F.explode("shifts").alias("shift")))
+    shifts = shift_hours.agg(F.collect_set("shift")).scalar()  # one value, so that no join has to pair all with all
+    grid = (care_unit.select("unit_id", F.explode(F.array(*map(F.lit, WEEKDAYS))).alias("weekday"))
+            .select("unit_id", "weekday", F.explode(shifts).alias("shift")))
     return (grid.join(arrived, slot, "left").join(on_duty, slot, "left").na.fill(0, ["encounters", "residents"])
             .withColumn("encounters_per_resident", F.when(F.col("residents") > 0, F.col("encounters") / F.col("residents"))))
 
