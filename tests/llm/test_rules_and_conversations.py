@@ -43,6 +43,12 @@ def test_rule_counts_and_verdicts(spark, texts):
     assert not any(found[i]["kept"] for i in range(30, 38))
 
 
+def test_all_trusted_documents_count(spark):
+    """If every document is trusted, trusted text is the corpus, and no n-gram speaks for or against a text."""
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('made up ', id % 97, ' ', id % 89) AS text")
+    assert set(quality_rules.ngram_weights(docs, docs.select("doc_id"), buckets=256)) == {0.0}
+
+
 def test_rules_without_rows_or_trust(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     weights = quality_rules.ngram_weights(none, none.select("doc_id"), buckets=8)

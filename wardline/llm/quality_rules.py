@@ -7,7 +7,8 @@ document's n-grams tells whether it reads like trusted text; one threshold
 decides for every document, whatever its length.
 
 Everything is a DataFrame expression. A text is cut into words once in each pass,
-and what is done per word stays inside the row, so no text is shuffled.
+and what is done per word stays inside the row. Texts are only shuffled when there
+are too many trusted documents to broadcast their ids.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ SYMBOLS = r"[#*$%&|<>]"
 BUCKETS, SMOOTHING = 1 << 16, 4.0
 #: Mean log-likelihood ratio that a document needs. Prose lies around zero, tables and symbol noise far below.
 THRESHOLD = -0.11
-#: Trusted documents whose n-grams are counted, at most; their ids are broadcast.
-TRUSTED = 20_000
+#: Trusted ids that every task can hold; with more, texts and ids are shuffled to meet.
+BROADCAST_IDS = 1_000_000
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
 
@@ -36,18 +37,21 @@ def _bucket(buckets: int, *words: Column) -> Column:
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, smoothing: float = SMOOTHING,
-                  most_trusted: int = TRUSTED, doc_id: str = "doc_id", text: str = "text") -> list[float]:
+                  doc_id: str = "doc_id", text: str = "text") -> list[float]:
     """The log-likelihood ratio of each bucket, to four decimals.
 
-    ``trusted`` lists document ids in its first column; those of up to
-    ``most_trusted`` documents, drawn by a hash of the id, are used. The corpus
-    counts cover every document. A bucket's ratio compares how often trusted text
-    has it with how often it would if it were like the corpus, so a bucket that is
-    rare in both stays near zero. Without any trusted text all weights are zero.
+    ``trusted`` lists document ids in its first column. Every trusted document
+    counts, and the corpus counts cover every document. A bucket's ratio compares
+    how often trusted text has it with how often it would if it were like the
+    corpus, so a bucket that is rare in both stays near zero. Without any trusted
+    text all weights are zero.
     """
     ids = trusted.select(F.col(trusted.columns[0]).alias("__id")).where("__id IS NOT NULL").distinct()
-    ids = F.broadcast(ids.orderBy(F.xxhash64("__id"), "__id").limit(most_trusted).withColumn("__trusted", F.lit(1)))
-    rows = docs.select(F.col(doc_id).alias("__id"), word_list(F.col(text)).alias("__words")).join(ids, "__id", "left")
+    ids = ids.withColumn("__trusted", F.lit(1))
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    # texts are cut into words after the join, as a shuffle moves fewer bytes that way
+    rows = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("__text")).join(ids, "__id", "left")
+    rows = rows.select("__trusted", word_list(F.col("__text")).alias("__words"))
     words = F.col("__words")
     single = F.transform(words, lambda x: _bucket(buckets, x))
     pairs = F.transform(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda x, k: _bucket(buckets, F.get(words, k), x))
