@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,3 +241,18 @@ def test_personal_data_report(spark, scratch):
     assert got[1]["spans"] == "email:2:15,phone:16:33" and tuple(got[1])[1:5] == (1, 0, 0, 1)
     assert got[1]["base_sha256"] == hashlib.sha256(got[1]["spans"].encode()).hexdigest()
     assert got[2]["spans"] == "" and got[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_hashing_takes_little_memory():
+    """Workers keep what a task took, and several share an executor's memory."""
+    class Rows:
+        def mapInArrow(self, run, schema):
+            return run
+
+    texts = [" ".join(f"w{(i * j) % 9973}" for j in range(200)) for i in range(8000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    n = sum(part.num_rows for part in near_duplicates._sketch(Rows(), b"", 75, 5)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == len(texts) and peak < 100 << 20

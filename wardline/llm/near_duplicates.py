@@ -34,6 +34,8 @@ from wardline.session import scratch_root
 SAMPLE, COMMON_SHARE, COMMON_LEAST = 20, 1000, 4
 LEAF, BLOCK = 32, 4096
 BROADCAST_IDS = 1_000_000
+#: Text hashed at once. Each byte takes some fifty more while it is hashed, in every worker.
+SLICE_BYTES = 1 << 20
 
 
 def _needed(a, b, percent: int):
@@ -185,7 +187,7 @@ def _sketch(docs: DataFrame, frequent: bytes, percent: int, words: int) -> DataF
     common = np.frombuffer(frequent, np.uint64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             rows = []
             for s in shingle_sets(part.column("text"), words):
                 at = np.searchsorted(common, s)
@@ -210,7 +212,7 @@ def _frequent(docs: DataFrame, words: int) -> bytes:
     some = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(SAMPLE)) == 0)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part.column("text"), words)])
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["hash"])
 
@@ -232,7 +234,7 @@ def _wanted(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _with_bitmaps(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """Add each member's bitmap, made only for the texts that are still in question."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             sets = shingle_sets(part.column("text"), words)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([_bitmap(s) for s in sets], pa.binary())], names=["doc_id", "n", "bits"])
@@ -244,7 +246,7 @@ def _with_bitmaps(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
 def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """(doc_id, hashes): all shingles of the documents with the given ids."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             found = [s.tobytes() for s in shingle_sets(part.column("text"), words)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "hashes"])
 

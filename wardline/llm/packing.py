@@ -90,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: bytes, capacity: int, doc_id:
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", 1 << 20):
             ids, ends = encode_column(part.column("text"), vocabulary(tokenizer_json).words)
             ids, ends = np.insert(ids, ends[1:], END), ends + np.arange(len(ends))
             sizes = np.diff(ends)
