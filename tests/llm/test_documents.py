@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, each against a plain version of its rule."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -107,6 +108,20 @@ def test_near_copies_of_one_text_form_a_group_across_blocks(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == group and len(set(group.values())) < 40
 
 
+def test_texts_that_share_many_passages_meet_in_few_buckets(spark, monkeypatch):
+    met, in_blocks = [], near_duplicates._in_blocks
+    monkeypatch.setattr(near_duplicates, "_in_blocks", lambda rows, large: (met.append(rows.count()), in_blocks(rows, large))[1])
+    rng, texts = random.Random(12), [[] for _ in range(8)]
+    for some in itertools.combinations(texts, 3):
+        passage = _prose(rng, 14)
+        for text in some:
+            text.append(passage)
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(i, i) for i in range(8)]
+    assert met[1] <= 3 * len(texts)  # each pair of texts shares six passages
+
+
 @pytest.mark.parametrize("bucket_rows", [20_000, 2])
 def test_repeated_strings(docs, rows, bucket_rows):
     data = {i: (t or "").encode() for i, t, *_ in rows}

@@ -21,3 +21,11 @@ def test_long_chain_with_shuffled_ids_is_one_component(spark):
     random.Random(5).shuffle(ids)
     df = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
     assert {r["label"] for r in connected_components(df).collect()} == {0}
+
+
+def test_stars_take_no_further_round(spark, monkeypatch):
+    df, cuts = spark.createDataFrame([(1, 2), (1, 3), (4, 9), (5, 5)], "src long, dst long"), []
+    kind, checkpoint = type(df), type(df).checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *a: (cuts.append(1), checkpoint(self, *a))[1])
+    assert {r["node"]: r["label"] for r in connected_components(df).collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 9: 4, 5: 5}
+    assert len(cuts) == 1

@@ -34,6 +34,10 @@ from wardline.session import scratch_root
 SAMPLE, COMMON_SHARE, COMMON_LEAST = 20, 1000, 4
 LEAF, BLOCK = 32, 4096
 BROADCAST_IDS = 1_000_000
+#: First shingles only name buckets. Their last bits make room for the size of the set (larger ones count as MOST), which
+#: halves what the largest shuffle moves. What falls together by that is compared once more, but nothing is missed.
+SIZE_BITS = 24
+MOST = (1 << SIZE_BITS) - 1
 #: Text hashed at once. Each byte takes some fifty more while it is hashed, in every worker.
 SLICE_BYTES = 1 << 20
 
@@ -183,7 +187,7 @@ def by_key(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple
 
 
 def _sketch(docs: DataFrame, frequent: bytes, percent: int, words: int) -> DataFrame:
-    """(doc_id, n, digest, first): set size, identity and first shingles of each text."""
+    """(doc_id, n, digest, first): set size, identity and first shingles of each text, these with the size in their last bits."""
     common = np.frombuffer(frequent, np.uint64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,6 +198,7 @@ def _sketch(docs: DataFrame, frequent: bytes, percent: int, words: int) -> DataF
                 late = common[np.minimum(at, len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
                 n = len(s)
                 first = np.concatenate([s[~late], s[late]])[:n - -(-percent * n // 100) + 1] if n else s
+                first = first & ~np.uint64(MOST) | np.uint64(min(n, MOST))
                 rows.append((n, xxhash.xxh3_128_digest(s.tobytes()), first.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(
                 zip(*rows), (pa.int64(), pa.binary(), pa.list_(pa.int64()))))],
@@ -240,7 +245,7 @@ def _with_bitmaps(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
                                               pa.array([_bitmap(s) for s in sets], pa.binary())], names=["doc_id", "n", "bits"])
 
     bits = _wanted(docs, members.select("doc_id")).mapInArrow(run, "doc_id long, n long, bits binary")
-    return members.join(bits, ["doc_id", "n"])
+    return members.join(bits, "doc_id")
 
 
 def _whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -313,19 +318,19 @@ def _with_hubs(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long")
 
 
-def _merged(left: DataFrame) -> DataFrame:
-    """Fewer groups (key, doc_id, label) with all members of the given ones.
+def _merged(members: DataFrame) -> DataFrame:
+    """Fewer buckets (bucket, doc_id, label) in which all members of the given ones meet.
 
-    Similar texts share many buckets, each with a few members more or less. Groups that
-    overlap become one, so that a text's set is not sent to each of them. What would
-    grow beyond a block stays as it is.
+    Similar or long texts share many buckets, each with a few members more or less.
+    Buckets that overlap become one, so that a text's bitmap or set is not sent to each
+    of them. What would grow beyond a block stays as it is.
     """
-    low = left.groupBy("doc_id").agg(F.min("key").alias("low"))
-    wide = left.join(low, "doc_id").groupBy("key").agg(F.min("low").alias("wide"))
-    rows = left.join(wide, "key")
-    small = rows.select("wide", "doc_id").distinct().groupBy("wide").agg((F.count(F.lit(1)) <= BLOCK).alias("small"))
-    key = F.when(F.col("small"), F.col("wide")).otherwise(F.col("key"))
-    return rows.join(small, "wide").select(key.alias("key"), "doc_id", "label").distinct()
+    rows = members.select("bucket", "doc_id", "label", F.min("bucket").over(Window.partitionBy("doc_id")).alias("low"))
+    rows = rows.withColumn("wide", F.min("low").over(Window.partitionBy("bucket")))
+    # at most one in BLOCK rows, so they can be sent everywhere
+    large = rows.groupBy("wide").agg(F.approx_count_distinct("doc_id").alias("docs")).where(F.col("docs") > BLOCK)
+    key = F.when(F.col("docs").isNull(), F.col("wide")).otherwise(F.col("bucket"))
+    return rows.join(F.broadcast(large), "wide", "left").select(key.alias("bucket"), "doc_id", "label").distinct()
 
 
 def _between_groups(members: DataFrame, large: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
@@ -346,19 +351,40 @@ def _between_groups(members: DataFrame, large: DataFrame, docs: DataFrame, perce
             # groups of the same members get the same key; should others share one, they are only compared once more
             key = [xxhash.xxh3_64_intdigest(np.unique(ids[a:b][open_[a:b]]).tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
             key, n = np.repeat(np.array(key, np.uint64).view(np.int64), np.diff(bounds)), bounds[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(c[:n][open_[:n]]) for c in (key, ids, labels)], names=["key", "doc_id", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[:n][open_[:n]]) for c in (key, ids, labels)], names=["bucket", "doc_id", "label"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in by_key(batches, ["key"]):
+        for table, bounds in by_key(batches, ["bucket"]):
             ids, labels, sets = table.column("doc_id").to_numpy(), table.column("label").to_numpy(), table.column("hashes").to_pylist()
             found = [x for a, b in zip(bounds[:-1], bounds[1:]) for x in new_links(ids[a:b], sets[a:b], labels[a:b], percent)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     rows = _in_blocks(_with_bitmaps(members, docs, words), large).repartition("bucket", "pair").sortWithinPartitions("bucket", "pair")
-    left = rows.mapInArrow(walk, "key long, doc_id long, label long").distinct().checkpoint()
-    left = _merged(left).checkpoint()
+    left = _merged(rows.mapInArrow(walk, "bucket long, doc_id long, label long").distinct().checkpoint()).checkpoint()
     whole = left.join(_whole_sets(docs, left.select("doc_id"), words), "doc_id")
-    return whole.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "a long, b long").checkpoint()
+    return whole.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, "a long, b long").checkpoint()
+
+
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """(bucket, doc_id, n, members, hub, low, high): buckets of two members or more, once if several have the same.
+
+    The hub is the smallest id of a bucket; low and high are the sizes of its sets,
+    which differ only if the id repeats.
+    """
+    # dealt before the size is taken out, as each column more would be moved with every shingle
+    nodes = nodes.repartition(F.shiftright("first", SIZE_BITS)).select(
+        F.shiftright("first", SIZE_BITS).alias("bucket"), "doc_id", F.col("first").bitwiseAND(F.lit(MOST)).alias("n"))
+    whole = Window.partitionBy("bucket")
+    who = [F.sum(F.shiftright(F.xxhash64("doc_id", "n", F.lit(k)), 20)).over(whole).alias(f"who{k}") for k in (0, 1)]
+    shared = nodes.select("*", F.count(F.lit(1)).over(whole).alias("members"), *who).where("members > 1")
+    low, high = F.min(F.struct("doc_id", "n")).over(whole), F.min(F.struct("doc_id", (-F.col("n")).alias("n"))).over(whole)
+    shared = shared.select("*", low["doc_id"].alias("hub"), low["n"].alias("low"), (-high["n"]).alias("high"))
+    # members travel in packs, one row for most buckets; equal buckets make equal packs
+    pack = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK)).alias("pack")
+    same = F.xxhash64("members", "who0", "who1").alias("same")
+    packs = shared.groupBy("bucket", same, "members", "hub", "low", "high", pack).agg(F.collect_set(F.struct("doc_id", "n")).alias("docs"))
+    packs = packs.drop("bucket").dropDuplicates(["same", "pack"])
+    return packs.select(F.col("same").alias("bucket"), "members", "hub", "low", "high", F.inline("docs"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, doc_id: str = "doc_id",
@@ -379,21 +405,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     # first shingles are most of a sketch: taking copies out by id leaves them where they are if the copies are few
     copies = filled.select("doc_id", "digest").join(groups, "digest").where("doc_id <> node").select("doc_id", "digest").distinct().checkpoint()
     nodes = (filled.where("doc_id IS NOT NULL").join(_small(copies), ["doc_id", "digest"], "left_anti")
-             .select("doc_id", F.explode("first").alias("bucket")))
-    # a window keeps the members and describes the whole bucket in one shuffle
-    whole = Window.partitionBy("bucket")
-    who = [F.sum(F.shiftright(F.xxhash64("doc_id", F.lit(k)), 20)).over(whole).alias(f"who{k}") for k in (0, 1)]
-    shared = nodes.select("bucket", "doc_id", F.count(F.lit(1)).over(whole).alias("members"), *who).where("members > 1").checkpoint()
-    kept = shared.groupBy("members", "who0", "who1").agg(F.min("bucket").alias("bucket")).select("bucket")
-    members = shared.join(kept, "bucket").select("bucket", "doc_id", "members").distinct()
-    members = members.join(sketch.select("doc_id", "n").distinct(), "doc_id")
-    # the hub is the smallest id of a bucket; low and high are the sizes of its sets, which differ only if the id repeats
-    low, high = F.min(F.struct("doc_id", "n")).over(whole), F.min(F.struct("doc_id", (-F.col("n")).alias("n"))).over(whole)
-    members = members.select("*", low["doc_id"].alias("hub"), low["n"].alias("low"), (-high["n"]).alias("high")).checkpoint()
+             .select(F.explode("first").alias("first"), "doc_id"))
+    members = _buckets(nodes).checkpoint()
 
     # only sets of similar sizes can be similar; a member meets its hub once, however many buckets they share
     close = (F.col("n") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("n") * percent)
-    star = members.where(close).select(F.col("hub").alias("bucket"), "doc_id", "n").distinct()
+    star = members.where(close).select(F.col("hub").alias("bucket"), "doc_id").distinct()
     # a member counts once for each bucket that it shares with the hub, which only makes smaller blocks
     large = members.groupBy(F.col("hub").alias("bucket")).agg(F.count(F.lit(1)).alias("settled")).where(F.col("settled") > BLOCK)
     large = large.withColumn("others", F.lit(1)).checkpoint()
@@ -403,12 +420,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, words: int = 5, do
     members = members.where("doc_id <> hub").select("bucket", "doc_id", "members", "n")
     members = members.join(label, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     large = _largest_labels(members.where(F.col("members") > BLOCK)).checkpoint()
-    members = members.drop("members")
-    mixed = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    by_size = Window.partitionBy("bucket").orderBy("n")
+    bucket = Window.partitionBy("bucket")
+    by_size = bucket.orderBy("n")
+    mixed = F.min("label").over(bucket) < F.max("label").over(bucket)
     close = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
-    rest = members.join(mixed.select("bucket"), "bucket").withColumn("close", close).where("close").drop("close")
-    links = links.unionByName(_between_groups(rest, large, docs, percent, words))
+    rest = members.select("bucket", "doc_id", "label", mixed.alias("mixed"), close.alias("close")).where("mixed AND close")
+    links = links.unionByName(_between_groups(_merged(rest).checkpoint(), large, docs, percent, words))
     label = connected_components(links, "a", "b")
 
     rows = sketch.select("doc_id", "n", "digest").join(groups, "digest", "left").join(label, "node", "left")

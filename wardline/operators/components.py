@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.session import scratch_root
 
 
+def _rows(names: tuple[str, str], *pairs: tuple[str, str]) -> Column:
+    """Each row of an edge list as several, with the given columns under new names."""
+    return F.inline(F.array(*(F.struct(F.col(x).alias(names[0]), F.col(y).alias(names[1])) for x, y in pairs)))
+
+
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """(node, other, least): each edge seen from ``node``, with the least of node and its neighbours."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    return edges.join(least, "node").withColumn("least", F.least("node", "least"))
+    return edges.withColumn("least", F.least("node", F.min("other").over(Window.partitionBy("node"))))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has only one, and is no other node's smaller neighbour."""
+    ends = edges.withColumns({"up": F.lit(1), "down": F.lit(0)}).select(F.inline(F.array(
+        F.struct(F.col("node").alias("id"), "up", "down"), F.struct(F.col("other").alias("id"), F.col("down").alias("up"), F.col("up").alias("down")))))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 0 AND up + down > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its component: (node, label).
 
-    Alternates two steps on the edge list until it stops changing. Large-star
+    Alternates two steps on the edge list until only stars are left. Large-star
     links every larger neighbour of a node to the node's least neighbour;
     small-star does so for the node and its smaller neighbours. Both keep
     components whole, the number of edges never grows, and the number of rounds
@@ -30,22 +41,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     now = (edges.where(a.isNotNull() & b.isNotNull())
            .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct().checkpoint())
     loops = now.where("node = other")
-    state = None
-    while True:
-        # an order-free digest of the edge list: equal lists end the loop
-        new_state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).collect()[0]
-        if new_state == state:
-            break
-        state = new_state
-        links = now.where("node <> other")
-        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = _with_least_neighbour(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        large = large.where("node <> other").distinct()
-        small = _with_least_neighbour(large)
-        now = (small.select(F.col("other").alias("node"), F.col("least").alias("other"))
-               .unionByName(small.select("node", F.col("least").alias("other")))
+    now = now.where("node <> other")
+    while not _all_stars(now):
+        both = now.select(_rows(("node", "other"), ("node", "other"), ("other", "node")))
+        large = _with_least_neighbour(both).where("other > node AND other <> least").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        now = (_with_least_neighbour(large).select(_rows(("node", "other"), ("other", "least"), ("node", "least")))
                .where("node <> other").distinct().checkpoint())
-    labels = now.select("node", F.col("other").alias("label"))
-    roots = labels.select(F.col("label").alias("node"), "label")
-    return labels.unionByName(roots).unionByName(loops.select("node", F.col("other").alias("label"))).groupBy("node").agg(
+    return now.unionByName(loops).select(_rows(("node", "label"), ("node", "other"), ("other", "other"))).groupBy("node").agg(
         F.min("label").alias("label"))
