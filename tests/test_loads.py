@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -14,6 +15,7 @@ from wardline.functions.columns import at_clock
 from wardline.plans import deletion, double_booking, means, nightly, writes
 from wardline.plans.changes import image_json
 from wardline.plans.deletion import Link
+from wardline.sources.schemas import SCHEMAS
 from wardline.sources.snapshots import latest_version, read_snapshot_table
 from wardline.sources.tables import Tables
 
@@ -87,6 +89,23 @@ def test_means_by_differences_equal_a_recomputation(spark, tables):
     assert totals == {tuple(r) for r in means.procedure_totals(kept).collect()}
 
 
+def test_procedure_rows_are_summed_once(spark):
+    """Report, catalog and new totals read the same sums, also for rows without a procedure or minutes."""
+    def rows(*found):
+        return spark.createDataFrame([(e, p, 1, minutes, None, None, True) for e, p, minutes in found], SCHEMAS["encounter_procedure"])
+
+    catalog = spark.createDataFrame([(i, f"C{i}", "name", 5, "LOW", Decimal(7)) for i in (1, 2, 3, 4)], SCHEMAS["med_procedure"])
+    before = rows((1, 1, 10), (1, 1, 10), (1, 2, None), (2, 1, 20), (2, None, 5), (2, 3, 8), (None, 4, 6))
+    result = means.refresh_procedure_means(catalog, means.procedure_totals(before), rows((3, 1, 31), (3, 1, 31), (3, None, 9)),
+                                           rows((1, 1, 10), (1, 1, 10), (1, 2, None)))
+    assert {tuple(r) for r in result.report.collect()} == {(1, 1, 1, Decimal("25.5")), (2, 0, 1, None)}
+    assert {r.procedure_id: r.observed_mean_min for r in result.tables["med_procedure"].collect()} == {1: Decimal("25.5"), 2: None, 3: 7, 4: 7}
+    assert {tuple(r) for r in result.tables["procedure_totals"].collect()} == {
+        (1, 2, 51, 2), (2, 0, 0, 0), (3, 1, 8, 1), (4, 1, 6, 1), (None, 2, 14, 2)}
+    for df in (result.report, *result.tables.values()):
+        assert "Aggregate" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clear_out_equals_sql(spark, sf_small):
     assert_same_rows(jobs.delete_with_dependants(spark, sf_small), duck(sf_small), deletion.DELETE_WITH_DEPENDANTS_SQL)
 

refresh_procedure_means: sum the procedure rows once for all outputs

Symptom: the refresh shuffled 705 MB for 58 MB of tables.
Evidence: the report, the catalog and the new totals each planned the whole sum anew; each of the three shuffled 204 MB, most of it procedure rows.
Fix: the sums, one row per procedure, are checkpointed and the three outputs read them. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 894 s, shuffle 7.04 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 1.01 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 478 -> 478 MB; at 6 GB of input CPU 5488 -> 3769 s, shuffle 42.28 -> 17.88 GB, spill 0.00 -> 0.00 GB, read 12.78 -> 6.08 GB, longest task 63 -> 69 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1313 -> 1031 s, shuffle 6.95 -> 2.94 GB, spill 0.33 -> 0.09 GB, read 2.12 -> 1.01 GB, longest task 34 -> 40 s, peak JVM execution memory of a task 1847 -> 1847 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import ratio_half_away
 from wardline.operators.blocks import distinct_procedure_rows
 from wardline.plans.results import WriteResult
+from wardline.session import scratch_root
 
 TOTALS = ["n_rows", "minutes", "n_minutes"]
 
@@ -34,13 +35,16 @@ def refresh_procedure_means(med_procedure: DataFrame, totals: DataFrame, added:
     rows_added, rows_removed and the new mean, NULL if no minutes are known. Tables: the
     catalog with these means, and the new ``procedure_totals``.
     """
+    scratch_root(med_procedure.sparkSession)
+
     def signed(rows: DataFrame, name: str, sign: int) -> DataFrame:
         counts = {c: F.lit(0).cast("long") for c in ("rows_added", "rows_removed")} | {name: F.col("n_rows")}
         return rows.select("procedure_id", *[(F.col(c) * sign).alias(c) for c in TOTALS], *[v.alias(k) for k, v in counts.items()])
 
     parts = (signed(totals, "before", 1).drop("before").unionByName(signed(procedure_totals(added), "rows_added", 1))
              .unionByName(signed(procedure_totals(removed), "rows_removed", -1)))
-    sums = parts.groupBy("procedure_id").agg(*[F.sum(c).alias(c) for c in [*TOTALS, "rows_added", "rows_removed"]])
+    # One row per procedure, kept: report, catalog and new totals would each read and compare all procedure rows again.
+    sums = parts.groupBy("procedure_id").agg(*[F.sum(c).alias(c) for c in [*TOTALS, "rows_added", "rows_removed"]]).checkpoint()
     changed = (F.col("rows_added") > 0) | (F.col("rows_removed") > 0)
     known = med_procedure.join(sums.withColumnRenamed("procedure_id", "__id"), F.col("procedure_id") == F.col("__id"), "left")
     mean = ratio_half_away("minutes", "n_minutes", 4, as_decimal=(20, 4))
