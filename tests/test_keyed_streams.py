@@ -1,9 +1,11 @@
 """Streams that put late and early rows in their place: fed out of order, with copies, and stopped half-way."""
 
 import os
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from tests.helpers import rows_of_spark
 from wardline.plans import activity
@@ -54,3 +56,32 @@ def test_facts_do_not_depend_on_arrival(spark, data_dir, scratch):
         streams.run_encounter_fact(spark, encounters, procedures, sink, checkpoint, t.med_procedure, max_files=1)
     want = activity.encounter_fact(t.encounter, t.care_unit, t.encounter_procedure, t.med_procedure)
     assert rows_of_spark(streams.read_encounter_fact(spark, sink, t.care_unit)) == rows_of_spark(want)
+
+
+class _State(dict):
+    """Stands in for a map state and counts what is written."""
+    written = 0
+
+    def updateValue(self, key, value):
+        self[key], self.written = value, self.written + 1
+
+    def iterator(self):
+        return iter(list(self.items()))
+
+
+def test_each_new_request_is_written_to_the_state_once():
+    """Late ones correct the outcome of later ones, copies change nothing; the requests are made up."""
+    states = {}
+    processor = roster_requests.ResidentRequests()
+    processor.init(SimpleNamespace(getMapState=lambda name, *_: states.setdefault(name, _State())))
+    processor.handleInitialState(("1",), Row(roster_id=7, weekday="Mon", shift="Night", unit_id=1, version=1), None)
+
+    def ask(*requests):
+        rows = [Row(request_id=i, op="INSERT", roster_id=None, weekday="Tue", shift="Night", unit_id=unit, resident_id=1, preceptor_id=2,
+                    version=None, known=True) for i, unit in requests]
+        return [(r.request_id, r.outcome, r.version, r.other_units) for r in processor.handleInputRows(("1",), iter(rows), None)]
+
+    assert ask((5, 3), (6, 3)) == [(5, "applied", 1, None), (6, "repeat", None, None)]
+    assert ask((5, 3), (5, 3)) == []
+    assert ask((4, 2)) == [(4, "applied", 1, None), (5, "overlap", None, [2]), (6, "overlap", None, [2])]
+    assert sum(state.written for state in states.values()) == 1 + 3

@@ -28,30 +28,41 @@ _ASKED_DDL = ("op string, roster_id long, weekday string, shift string, unit_id
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
+def _outcomes(given: list[tuple], requests: dict[int, tuple]) -> dict[int, tuple]:
+    """Outcome of each of a resident's requests, judged by request_id on the given roster rows."""
+    slots = Slots()
+    for row in given:
+        slots.hold(*row)
+    return {request: slots.judge(dict(zip(_ASKED, requests[request]))) for request in sorted(requests)}
+
+
 class ResidentRequests(StatefulProcessor):
-    """One resident's requests: all are judged again, in order, when new ones arrive."""
+    """One resident's requests: all are judged again, in order, when new ones arrive.
+
+    Outcomes follow from the given rows and the requests, so they are not stored: judging
+    the earlier requests again costs far less than a call to the state for each of them.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.given = handle.getMapState("given", "roster_id long", "weekday string, shift string, unit_id long, version int")
         self.asked = handle.getMapState("asked", "request_id long", _ASKED_DDL)
-        self.outcomes = handle.getMapState("outcomes", "request_id long", "outcome string, version int, other_units array<long>")
 
     def handleInitialState(self, key, initialState: Row, timerValues) -> None:
         r = initialState
         self.given.updateValue((r.roster_id,), (r.weekday, r.shift, r.unit_id, r.version))
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        given = [(roster_id, *row) for (roster_id,), row in self.given.iterator()]
+        earlier = {request: tuple(asked) for (request,), asked in self.asked.iterator()}
+        before, requests = _outcomes(given, earlier), dict(earlier)
         for r in rows:
-            self.asked.updateValue((r.request_id,), tuple(r[name] for name in _ASKED))
-        slots = Slots()
-        for (roster_id,), row in self.given.iterator():
-            slots.hold(roster_id, *row)
-        before = {request: tuple(outcome) for (request,), outcome in self.outcomes.iterator()}
-        for request, asked in sorted((k[0], tuple(v)) for k, v in self.asked.iterator()):
-            r = dict(zip(_ASKED, asked))
-            outcome = slots.judge(r)
+            requests[r.request_id] = tuple(r[name] for name in _ASKED)
+        for request, asked in requests.items():
+            if earlier.get(request) != asked:
+                self.asked.updateValue((request,), asked)
+        for request, outcome in _outcomes(given, requests).items():
             if before.get(request) != outcome:
-                self.outcomes.updateValue((request,), outcome)
+                r = dict(zip(_ASKED, requests[request]))
                 r["outcome"], r["version"], r["other_units"] = outcome
                 yield Row(request_id=request, **{name: r[name] for name in (*_ASKED[:-1], "outcome", "other_units")})
 
